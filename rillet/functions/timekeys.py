@@ -25,7 +25,8 @@ def utc_day(ts: Column | str) -> Column:
 
 def utc_second_key(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a ``timestamp`` in UTC: a one-second text key."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), col_of(ts).cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+    wall_clock_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
+    return F.date_format(wall_clock_utc, "yyyy-MM-dd HH:mm:ss")
 
 
 def window_start_ms(ts_ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:

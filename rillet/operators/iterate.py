@@ -7,7 +7,7 @@ a lost executor costs at most the rounds since the last checkpoint instead of th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,26 +38,41 @@ def bulk_iterate(df: DataFrame, step: Callable[[DataFrame, int], DataFrame], rou
     return current
 
 
-def feedback_iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], exits: Column,
-                     max_rounds: int, steps: str = "steps", checkpoint_every: int = 10) -> DataFrame:
+def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column,
+                     max_rounds: int, steps: str = "steps", rounds_per_block: int = 10) -> DataFrame:
     """Step every row, then route it: rows meeting ``exits`` leave with the number of steps they
-    took, the others are fed back into the loop.  Every row is stepped at least once.  Rows
-    still in the loop after ``max_rounds`` leave with a null step count.
+    took, the others are fed back.  Every row is stepped at least once; rows still in the loop
+    after ``max_rounds`` leave with a null step count.
 
-    The rows that left in every round are unioned at the end; the feedback set is checkpointed
-    every ``checkpoint_every`` rounds and the loop ends as soon as it is empty.
+    ``updates`` maps columns to their next value (evaluated on the current values).  Inside a
+    block of ``rounds_per_block`` rounds a row that has left is carried unchanged (one projection
+    per round, not a separate plan per route); at the end of every block the set is
+    checkpointed, the rows that left are kept as output and only the rows still in the loop
+    enter the next block, so the work shrinks as rows leave and the loop stops once none is
+    left.
     """
     active = df.withColumn(steps, F.lit(0))
+    left = (F.col(steps) >= F.lit(1)) & exits
     finished: list[DataFrame] = []
-    for i in range(1, max_rounds + 1):
-        stepped = step(active).withColumn(steps, F.col(steps) + F.lit(1))
-        finished.append(stepped.filter(exits))
-        active = stepped.filter(~exits)
-        if i % checkpoint_every == 0 and i < max_rounds:
-            active = _cut(active)
-            if active.isEmpty():
-                break
-    else:
+    done_rounds = 0
+    while done_rounds < max_rounds and active is not None:
+        block = min(rounds_per_block, max_rounds - done_rounds)
+        cur = active
+        for _ in range(block):
+            # A row is stepped while it has not left: never stepped yet, or not meeting exits.
+            going = ~left
+            cur = cur.select(*[
+                (F.when(going, updates[c]).otherwise(F.col(c)) if c in updates
+                 else F.when(going, F.col(c) + F.lit(1)).otherwise(F.col(c)) if c == steps
+                 else F.col(c)).alias(c)
+                for c in cur.columns])
+        done_rounds += block
+        cur = _cut(cur)
+        finished.append(cur.filter(left))
+        active = cur.filter(~left)
+        if active.isEmpty():
+            active = None
+    if active is not None:
         finished.append(active.withColumn(steps, F.lit(None).cast("int")))
     out = finished[0]
     for part in finished[1:]:
