@@ -55,9 +55,9 @@ def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column], va
     """Per group in ``order``, keep a row if it is the first or its ``value`` differs from the
     previous row's (null-safe).  A window function: Spark sorts each key's rows once."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(F.col(value)).over(w)
-    first = F.row_number().over(w) == 1
-    return df.filter(first | ~prev.eqNullSafe(F.col(value)))
+    marked = df.withColumns({"_prev": F.lag(F.col(value)).over(w), "_rn": F.row_number().over(w)})
+    keep = (F.col("_rn") == 1) | ~F.col("_prev").eqNullSafe(F.col(value))
+    return marked.filter(keep).drop("_prev", "_rn")
 
 
 def combinable_reduce(df: DataFrame, keys: Sequence[str], value: Column, final: Callable[..., Column],
