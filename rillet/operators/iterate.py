@@ -39,7 +39,7 @@ def bulk_iterate(df: DataFrame, step: Callable[[DataFrame, int], DataFrame], rou
 
 
 def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column,
-                     max_rounds: int, steps: str = "steps", rounds_per_block: int = 10) -> DataFrame:
+                     max_rounds: int, steps: str = "steps", rounds_per_block: int = 20) -> DataFrame:
     """Step every row, then route it: rows meeting ``exits`` leave with the number of steps they
     took, the others are fed back.  Every row is stepped at least once; rows still in the loop
     after ``max_rounds`` leave with a null step count.

@@ -69,8 +69,9 @@ def select_route(df: DataFrame, name: str, tags: str = "routes") -> DataFrame:
 
 
 def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over ``partitions`` (round robin) ahead of costly per-row work."""
-    return df.repartition(partitions) if partitions else df.repartition()
+    """Spread rows evenly over ``partitions`` (round robin; by default the cluster's default
+    parallelism) ahead of costly per-row work."""
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
 
 
 def sql_view(spark: SparkSession, name: str, df: DataFrame) -> None:

@@ -14,7 +14,7 @@ from rillet.functions.text import repeat_expand
 from rillet.functions.timekeys import epoch_micros
 from rillet.operators.aggregates import global_agg
 from rillet.operators.enrich import async_lookup
-from rillet.operators.transforms import union_all
+from rillet.operators.transforms import rebalance, union_all
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import (batch_folder_writer, finish_partial_aggregate,
@@ -170,7 +170,8 @@ def enrich_and_count_job(spark: SparkSession, base_dir: str, work_dir: str | Non
     is numbered in ``buckets`` hash buckets per key and carried across them, and per-key totals
     are kept across micro-batches and restarts."""
     work = work_dir or scratch_path(spark, "enrich_and_count")
-    ids = stream_table(spark, base_dir, "order_events").select("order_id")
+    ids = rebalance(stream_table(spark, base_dir, "order_events").select("order_id"),
+                    spark.sparkContext.defaultParallelism)
     looked = async_lookup(ids, order_bucket_lookup, "order_id", "key", "string", ["order_id"],
                           capacity=20, timeout=10.0, ordered=False)
     looked = looked.withColumn("_b", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
