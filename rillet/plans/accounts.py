@@ -22,16 +22,9 @@ ACCOUNT_SCHEMA = T.StructType([
 
 ACCOUNT_QUERY = "SELECT id, name, password FROM {table}"
 
-ACCOUNT_TABLE_READ_SQL = "SELECT id, name, password FROM account_rows"
-
-ACCOUNT_UPDATE_SQL = """
-WITH last AS (
-  SELECT id, arg_max({'name': name, 'password': password}, (updated_at, upd_seq)) AS c
-  FROM account_updates GROUP BY id)
-SELECT a.id, CASE WHEN l.id IS NULL THEN a.name ELSE l.c.name END AS name,
-       CASE WHEN l.id IS NULL THEN a.password ELSE l.c.password END AS password
-FROM account_rows a LEFT JOIN last l ON a.id = l.id
-"""
+# Content of an account table filled from account_rows.
+ACCOUNT_INSERT_SQL = "SELECT id, name, password FROM account_rows"
+
 
 
 def read_accounts(spark: SparkSession, path: str, view: str = "accounts",

@@ -41,14 +41,11 @@ def keyed_documents(extracted: DataFrame) -> DataFrame:
     return extracted.select("id", F.struct("id", "type").alias("doc"))
 
 
-def jsonld_extract_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Read the collection with the declared nested schema, lift the fields, and write the
-    (id, {id, type}) documents to a collection."""
-    work = out or scratch_path(spark, "jsonld_extract")
-    stored = f"{work}/collection"
-    write_documents(read_table(spark, base_dir, "jsonld_docs"), stored)
-    extracted = jsonld_extract(read_documents(spark, stored, JSONLD_SCHEMA))
-    write_documents(keyed_documents(extracted), f"{work}/keyed")
+def jsonld_extract_collection(spark: SparkSession, collection: str, out: str) -> DataFrame:
+    """Read a document collection with the declared nested schema, lift the fields, and write
+    the (id, {id, type}) documents to the collection ``out``."""
+    extracted = jsonld_extract(read_documents(spark, collection, JSONLD_SCHEMA))
+    write_documents(keyed_documents(extracted), out)
     return extracted
 
 

@@ -191,6 +191,9 @@ def late_edit_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_edit_counts(_edits(spark, base_dir))
 
 
+EDIT_DEDUP_SQL = "SELECT DISTINCT * FROM edit_events"
+
+
 def edit_dedup(edits: DataFrame, path: str) -> DataFrame:
     """Write one row per edit_id with every column, and return the written table."""
     distinct_edits(edits, EDIT_COLUMNS).write.parquet(path)

@@ -32,6 +32,14 @@ WHERE word <> ''
 GROUP BY word
 """
 
+# Word totals over text_lines, named as the SQL job names them.
+WORD_TOTALS_CHECK_SQL = """
+SELECT word, COUNT(*) AS frequency
+FROM (SELECT UNNEST(regexp_split_to_array(lower(line), '[^a-z0-9_]+')) AS word FROM text_lines)
+WHERE word <> ''
+GROUP BY word
+"""
+
 DOCUMENT_WORD_COUNT_SQL = """
 SELECT word, COUNT(*) AS count
 FROM (SELECT UNNEST(regexp_split_to_array(lower(text), '[^a-z0-9_]+')) AS word FROM documents)

@@ -80,3 +80,16 @@ def test_cells_newest_version_wins(spark):
     write(cells.filter("ver != 2"), 1)
     got = sorted((r["row_key"], r["value"]) for r in read_cells(spark, work).collect())
     assert got == [("r1", "new"), ("r2", "x")]
+
+
+def test_jsonld_extract_from_collection(spark, data_root):
+    from rillet.plans.documents import JSONLD_EXTRACT_SQL, jsonld_extract_collection
+    from tests.conftest import duck_for
+
+    base = f"{data_root}/odd"
+    work = fresh()
+    write_documents(read_table(spark, base, "jsonld_docs"), f"{work}/collection")
+    got = jsonld_extract_collection(spark, f"{work}/collection", f"{work}/keyed")
+    assert as_multiset(got.collect()) == as_multiset(duck_for(base).execute(JSONLD_EXTRACT_SQL).fetchall())
+    keyed = spark.read.json(f"{work}/keyed")
+    assert keyed.count() == got.count()
