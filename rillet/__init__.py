@@ -13,4 +13,13 @@ Subpackages:
 * ``rillet.plans``      end-to-end jobs over named tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions and classes of this package that run inside Python workers (per-partition and
+# per-group functions, lookups, the custom streaming source) are shipped by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

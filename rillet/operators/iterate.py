@@ -53,19 +53,21 @@ def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column
     """
     active = df.withColumn(steps, F.lit(0))
     left = (F.col(steps) >= F.lit(1)) & exits
+    # A row is stepped while it has not left: never stepped yet, or not meeting exits.  The
+    # projection refers to columns by name, so one list of expressions serves every round.
+    going = ~left
+    one_round = [
+        (F.when(going, updates[c]).otherwise(F.col(c)) if c in updates
+         else F.when(going, F.col(c) + F.lit(1)).otherwise(F.col(c)) if c == steps
+         else F.col(c)).alias(c)
+        for c in active.columns]
     finished: list[DataFrame] = []
     done_rounds = 0
     while done_rounds < max_rounds and active is not None:
         block = min(rounds_per_block, max_rounds - done_rounds)
         cur = active
         for _ in range(block):
-            # A row is stepped while it has not left: never stepped yet, or not meeting exits.
-            going = ~left
-            cur = cur.select(*[
-                (F.when(going, updates[c]).otherwise(F.col(c)) if c in updates
-                 else F.when(going, F.col(c) + F.lit(1)).otherwise(F.col(c)) if c == steps
-                 else F.col(c)).alias(c)
-                for c in cur.columns])
+            cur = cur.select(*one_round)
         done_rounds += block
         cur = _cut(cur)
         finished.append(cur.filter(left))

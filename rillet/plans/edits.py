@@ -35,9 +35,13 @@ LATE_AFTER_US = 5_100_000
 
 
 def distinct_edits(edits: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per edit_id, keeping only ``columns`` (plus edit_id)."""
+    """One row per edit_id, keeping only ``columns`` (plus edit_id).
+
+    Rows with the same edit_id are identical copies, so distinct rows over the kept columns are
+    one row per edit.  Grouping on all kept columns needs no aggregate buffer, so Spark uses a
+    hash aggregate (no sort) on both sides of the shuffle."""
     cols = ["edit_id", *[c for c in columns if c != "edit_id"]]
-    return edits.select(*cols).dropDuplicates(["edit_id"])
+    return edits.select(*cols).distinct()
 
 
 def _edits(spark: SparkSession, base_dir: str) -> DataFrame:

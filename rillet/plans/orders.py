@@ -32,7 +32,8 @@ SELECT CAST(SUM(amount) AS BIGINT) AS total_amount, MIN(amount) AS min_amount, M
 
 
 def global_order_stats(orders: DataFrame) -> DataFrame:
-    d = orders.select("order_id", "amount").dropDuplicates(["order_id"])
+    # Rows with the same order_id are identical copies: distinct rows are distinct orders.
+    d = orders.select("order_id", "amount").distinct()
     return global_agg(d, {"total_amount": F.sum(F.col("amount").cast("bigint")),
                           "min_amount": F.min("amount"), "max_amount": F.max("amount")})
 
@@ -130,7 +131,7 @@ def _hour(ts: str):
 
 def running_order_totals(orders: DataFrame) -> DataFrame:
     """Batch form: per buyer, the running quantity in (ts, order_id) order."""
-    d = orders.select("order_id", "user_id", "ts", "amount").dropDuplicates(["order_id"])
+    d = orders.select("order_id", "user_id", "ts", "amount").distinct()
     out = running_totals(d, ["user_id"], ["ts", "order_id"],
                          F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
                          "running_amount", _hour("ts"))

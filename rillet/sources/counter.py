@@ -40,8 +40,14 @@ class CounterReader(DataSourceStreamReader):
         return [_Slice(bounds[i], bounds[i + 1]) for i in range(k) if bounds[i] < bounds[i + 1]]
 
     def read(self, partition: _Slice):
-        for i in range(partition.start, partition.end):
-            yield (i,)
+        # Arrow batches: the integers of a slice are produced as whole vectors.
+        import numpy as np
+        import pyarrow as pa
+
+        step = 1 << 16
+        for lo in range(partition.start, partition.end, step):
+            hi = min(lo + step, partition.end)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(lo, hi, dtype=np.int64))], names=["id"])
 
     def commit(self, end: dict) -> None:
         pass
