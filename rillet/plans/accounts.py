@@ -27,20 +27,21 @@ ACCOUNT_INSERT_SQL = "SELECT id, name, password FROM account_rows"
 
 
 
-def read_accounts(spark: SparkSession, path: str, view: str = "accounts",
-                  partitions: int | None = None) -> DataFrame:
-    """All rows of the account table, typed by the declared schema and read through SQL;
-    with ``partitions`` the rows are split into that many ranges of id."""
+def read_accounts(spark: SparkSession, path: str, view: str = "accounts") -> DataFrame:
+    """All rows of the account table, typed by the declared schema and read through SQL.  The
+    table is stored as id ranges (see ``insert_accounts``), so the scan's tasks each read one
+    range of ids, and an id filter skips the other ranges by their min/max statistics."""
     spark.read.schema(ACCOUNT_SCHEMA).parquet(path).createOrReplaceTempView(view)
-    rows = spark.sql(ACCOUNT_QUERY.format(table=view))
-    return rows.repartitionByRange(partitions, "id") if partitions else rows
+    return spark.sql(ACCOUNT_QUERY.format(table=view))
 
 
-def insert_accounts(rows: DataFrame, path: str) -> None:
-    """Append rows in parallel.  The file commit protocol publishes each task's output only
-    once, so a retried task never leaves duplicate rows."""
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in ACCOUNT_SCHEMA.fields]) \
-        .write.mode("append").parquet(path)
+def insert_accounts(rows: DataFrame, path: str, ranges: int | None = None) -> None:
+    """Append rows in parallel, one file per range of ids (sorted within it).  The file commit
+    protocol publishes each task's output only once, so a retried task never leaves duplicate
+    rows."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in ACCOUNT_SCHEMA.fields])
+    n = ranges or rows.sparkSession.sparkContext.defaultParallelism
+    typed.repartitionByRange(n, "id").sortWithinPartitions("id").write.mode("append").parquet(path)
 
 
 def last_changes(updates: DataFrame, key: str = "id") -> DataFrame:
@@ -67,7 +68,7 @@ def update_accounts(spark: SparkSession, table: str, version: int, updates: Data
     """Write the next version of the table and return its folder."""
     current = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{table}/v={version}")
     nxt = f"{table}/v={version + 1}"
-    apply_updates(current, updates).write.parquet(nxt)
+    insert_accounts(apply_updates(current, updates), nxt)
     return nxt
 
 

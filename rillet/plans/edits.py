@@ -24,6 +24,7 @@ from rillet.operators.aggregates import (chained_agg, distinct_rows, extreme_by,
                                          multi_agg)
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.dedup import drop_redeliveries
 from rillet.streaming.runner import (finish_partial_aggregate, run_partial_aggregate,
                                      run_to_files)
 
@@ -220,12 +221,14 @@ def edit_messages(edits: DataFrame) -> DataFrame:
 
 
 def edits_to_topic_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, redelivery_within: str | None = None) -> DataFrame:
     """Stream the feed, drop repeated deliveries (the state store remembers published ids, so a
     restart neither loses nor repeats an edit), and append the messages to the output topic
-    folder; returns what the topic holds."""
+    folder; returns what the topic holds.  ``redelivery_within`` bounds the remembered ids by
+    receive time."""
     work = work_dir or scratch_path(spark, "edits_to_topic")
-    feed = stream_table(spark, base_dir, "edit_events").dropDuplicates(["edit_id"])
+    feed = drop_redeliveries(stream_table(spark, base_dir, "edit_events"), ["edit_id"], "recv_ts",
+                             redelivery_within)
     run_to_files(edit_messages(feed), f"{work}/topic", f"{work}/checkpoint", trigger=trigger)
     return spark.read.parquet(f"{work}/topic")
 
@@ -240,13 +243,14 @@ FROM e GROUP BY 1, 2, 3
 
 
 def user_edit_bytes_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, redelivery_within: str | None = None) -> DataFrame:
     """Per user and 5 s window, bytes folded from 0.  Streamed and keyed by user: repeated
     deliveries are dropped with the state store, and each micro-batch folds its rows into partial
     sums that the result adds up, so late edits count too."""
     work = work_dir or scratch_path(spark, "user_edit_bytes")
-    feed = stream_table(spark, base_dir, "edit_events").select(
-        "edit_id", "user", "byte_diff", "ts").dropDuplicates(["edit_id"])
+    feed = drop_redeliveries(
+        stream_table(spark, base_dir, "edit_events").select("edit_id", "user", "byte_diff", "ts", "recv_ts"),
+        ["edit_id"], "recv_ts", redelivery_within)
     run_partial_aggregate(
         feed, ["user", F.window("ts", "5 seconds").alias("w")],
         {"bytes": F.sum(F.col("byte_diff").cast("bigint"))}, f"{work}/partials",

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.streaming.dedup import drop_redeliveries
+
 RECORD_IDENTITY = ["topic", "kafka_partition", "msg_offset"]
 
 
@@ -46,7 +48,8 @@ def write_queue(records: DataFrame, servers: str, topic: str, checkpoint: str,
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, within: str | None = None, time: str = "ingest_ts") -> DataFrame:
     """One row per record identity (topic, partition, offset): redelivered records are dropped.
-    On a stream the identities seen are kept in the state store."""
-    return records.dropDuplicates(RECORD_IDENTITY)
+    On a stream the identities seen are kept in the state store; ``within`` bounds how long
+    (see ``rillet.streaming.dedup``)."""
+    return drop_redeliveries(records, RECORD_IDENTITY, time, within)

@@ -89,3 +89,39 @@ def test_late_rows_dropped_after_window_closes(spark):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/*")
     got = {(r["window_start"].timestamp(), r["count"]) for r in late_data(spark, stream, f"{work}/job").collect()}
     assert got == {(0.0, 1), (60.0, 3)}
+
+
+def test_edit_messages_parse_back_to_rows(spark, data_root):
+    from rillet.plans.edits import EDIT_COLUMNS, edits_to_topic_job
+
+    base = f"{data_root}/odd"
+    edits = read_table(spark, base, "edit_events")
+    topic = edits_to_topic_job(spark, base, work_dir=fresh())
+    schema = edits.select(*EDIT_COLUMNS).schema
+    parsed = topic.select(F.from_json("value", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("r")) \
+        .select("r.*")
+    assert as_multiset(parsed.collect()) == as_multiset(edits.select(*EDIT_COLUMNS).distinct().collect())
+    keys = {r["edit_id"]: r["msg_key"] for r in topic.collect()}
+    assert keys == {r["edit_id"]: r["user"] for r in edits.collect()}
+
+
+def test_bounded_redelivery_window(spark):
+    from rillet.streaming.dedup import drop_redeliveries
+
+    work = fresh()
+    schema = "id long, t timestamp"
+    # Made-up deliveries: id 1 is redelivered within the bound and again long after it.
+    batches = [[(1, "2026-03-02 00:00:00"), (2, "2026-03-02 00:00:01")],
+               [(1, "2026-03-02 00:00:30"), (3, "2026-03-02 05:00:00")],
+               [(4, "2026-03-02 05:00:01")],
+               [(1, "2026-03-02 05:00:02")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "id long, t string").withColumn("t", F.to_timestamp("t")) \
+            .coalesce(1).write.parquet(f"{work}/in/{i:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/*")
+    run_to_files(drop_redeliveries(stream, ["id"], "t", "1 hour"), f"{work}/out", f"{work}/cp")
+    ids = sorted(r["id"] for r in spark.read.parquet(f"{work}/out").collect())
+    assert ids == [1, 1, 2, 3, 4]
+    exact = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/*")
+    run_to_files(drop_redeliveries(exact, ["id"]), f"{work}/out2", f"{work}/cp2")
+    assert sorted(r["id"] for r in spark.read.parquet(f"{work}/out2").collect()) == [1, 2, 3, 4]
