@@ -46,6 +46,9 @@ def run_running_totals(stream: DataFrame, keys: Sequence[str], order: Sequence[s
     """Stream form of ``running_totals``: rows to ``<out>/rows``, totals to ``<out>/totals``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds two writes (rows and totals); keep it so upstream work such as
+        # lookups runs once.
+        batch = batch.persist()
         local = running_totals(batch.withColumn("_v", value), keys, order, F.col("_v"), "_in_batch", bucket)
         prev = _read_totals(spark, f"{out}/totals", batch_id, keys)
         if prev is not None:
@@ -59,4 +62,5 @@ def run_running_totals(stream: DataFrame, keys: Sequence[str], order: Sequence[s
         totals = added if prev is None else (
             prev.unionByName(added).groupBy(*keys).agg(F.sum("_total").alias("_total")))
         totals.write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
+        batch.unpersist()
     return run_idempotent(stream, write, checkpoint, trigger)
