@@ -14,6 +14,11 @@ Three ways to land a stream, all restartable from their checkpoint folder:
 
 ``trigger`` is ``{'availableNow': True}`` (process what is there, then stop) by default; pass
 ``{'processingTime': '1 second'}`` for a continuously running query.
+
+A stateful query fixes its number of state partitions when it first starts.  The runners start
+queries with ``state_partitions`` partitions, by default one per core of the cluster (the
+default parallelism), instead of the session's batch shuffle setting; the session setting is
+left unchanged.
 """
 
 from __future__ import annotations
@@ -27,8 +32,18 @@ from pyspark.sql.streaming import StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, trigger: Mapping | None) -> StreamingQuery:
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+def _start(writer, trigger: Mapping | None, spark: SparkSession,
+           state_partitions: int | None = None) -> StreamingQuery:
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        # The query copies the session's settings when it is created, so the setting holds for
+        # the query's life while the session gets its own value back at once.
+        return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def wait(query: StreamingQuery, trigger: Mapping | None = None) -> None:
@@ -39,12 +54,12 @@ def wait(query: StreamingQuery, trigger: Mapping | None = None) -> None:
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  output_mode: str = "append", trigger: Mapping | None = None,
-                 partition_by: Sequence[str] = ()) -> StreamingQuery:
+                 partition_by: Sequence[str] = (), state_partitions: int | None = None) -> StreamingQuery:
     writer = (stream.writeStream.format(fmt).outputMode(output_mode)
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    q = _start(writer, trigger)
+    q = _start(writer, trigger, stream.sparkSession, state_partitions)
     wait(q, trigger)
     return q
 
@@ -57,9 +72,10 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame,
 
 
 def run_idempotent(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
-                   trigger: Mapping | None = None, output_mode: str = "append") -> StreamingQuery:
+                   trigger: Mapping | None = None, output_mode: str = "append",
+                   state_partitions: int | None = None) -> StreamingQuery:
     q = _start(stream.writeStream.outputMode(output_mode).foreachBatch(writer)
-               .option("checkpointLocation", checkpoint), trigger)
+               .option("checkpointLocation", checkpoint), trigger, stream.sparkSession, state_partitions)
     wait(q, trigger)
     return q
 
