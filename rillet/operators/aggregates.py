@@ -45,7 +45,9 @@ def sorted_group_apply(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                        schema: str, partitions: int | None = None) -> DataFrame:
     """Hand each partition's groups to ``fn`` in key, then ``order`` order, as a stream of
     batches.  Rows of a key are co-located and sorted, so ``fn`` can walk a group without holding
-    it; a batch may end inside a group, so ``fn`` must carry its state across batches."""
+    it in memory; a batch may end inside a group, so ``fn`` must carry its state across batches.
+    A key's rows are walked by one task, so this suits walks that cannot be split; splittable
+    ones (previous value, running totals, sessions) are in ``rillet.operators.scans``."""
     key_cols = [F.col(k) for k in keys]
     parts = df.repartition(partitions, *key_cols) if partitions else df.repartition(*key_cols)
     return parts.sortWithinPartitions(*key_cols, *order).mapInPandas(fn, schema)
@@ -53,7 +55,9 @@ def sorted_group_apply(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
     """Per group in ``order``, keep a row if it is the first or its ``value`` differs from the
-    previous row's (null-safe).  A window function: Spark sorts each key's rows once."""
+    previous row's (null-safe).  A window function: Spark sorts each key's rows once, in one
+    task per key; for keys that may be hot, ``rillet.operators.scans.bucketed_lag`` does the
+    same walk split into time buckets."""
     w = Window.partitionBy(*keys).orderBy(*order)
     marked = df.withColumns({"_prev": F.lag(F.col(value)).over(w), "_rn": F.row_number().over(w)})
     keep = (F.col("_rn") == 1) | ~F.col("_prev").eqNullSafe(F.col(value))

@@ -125,3 +125,18 @@ def test_bounded_redelivery_window(spark):
     exact = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/*")
     run_to_files(drop_redeliveries(exact, ["id"]), f"{work}/out2", f"{work}/cp2")
     assert sorted(r["id"] for r in spark.read.parquet(f"{work}/out2").collect()) == [1, 2, 3, 4]
+
+
+def test_streamed_word_jobs_equal_batch_and_survive_restart(spark, data_root):
+    from rillet.plans import words
+
+    base = f"{data_root}/odd"
+    lines = read_table(spark, base, "text_lines")
+    work = fresh()
+    first = words.tumbling_word_count_job(spark, base, work_dir=work)
+    want = as_multiset(words.tumbling_word_count(lines).collect())
+    assert as_multiset(first.collect()) == want
+    again = words.tumbling_word_count_job(spark, base, work_dir=work)
+    assert as_multiset(again.collect()) == want
+    tokens = words.token_stream_job(spark, base, work_dir=fresh())
+    assert as_multiset(tokens.collect()) == as_multiset(words.token_stream(lines).collect())
