@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.plans.documents import JSONLD_SCHEMA
-from rillet.plans.tpch import shipping_priority, write_shipping_priority
+from rillet.plans.tpch import shipping_priority, shipping_priority_files
 from rillet.plans.words import word_count, word_count_files
 from rillet.sources.cells import cell_writer, ensure_cell_table, read_cells, to_cells
 from rillet.sources.files import (csv_scan, csv_sink, read_documents, sequence_scan, text_scan,
@@ -37,17 +37,13 @@ def test_delimited_scan_keeps_positions(spark, data_root):
     for name, df in tables.items():
         csv_sink(df.select(*[F.col(c).cast("string") for c in df.columns]), f"{work}/{name}", sep="|")
     cust = csv_scan(spark, f"{work}/customer", [(0, "c_custkey", T.LongType()), (4, "c_mktsegment", T.StringType())])
-    ords = csv_scan(spark, f"{work}/orders", [(0, "o_orderkey", T.LongType()), (1, "o_custkey", T.LongType()),
-                                              (4, "o_orderdate", T.TimestampNTZType()),
-                                              (5, "o_orderpriority", T.StringType())])
-    items = csv_scan(spark, f"{work}/lineitem", [(0, "l_orderkey", T.LongType()), (5, "l_extendedprice", T.DoubleType()),
-                                                 (6, "l_discount", T.DoubleType()),
-                                                 (10, "l_shipdate", T.TimestampNTZType())], width=11)
-    from_text = shipping_priority(cust, ords, items)
+    assert cust.columns == ["c_custkey", "c_mktsegment"]
+    from_text = shipping_priority_files(spark, f"{work}/customer", f"{work}/orders", f"{work}/lineitem",
+                                        f"{work}/report")
     from_parquet = shipping_priority(*tables.values())
     assert as_multiset(from_text.collect()) == as_multiset(from_parquet.collect())
-    write_shipping_priority(from_text, f"{work}/report")
-    assert spark.read.text(f"{work}/report").count() == from_parquet.count()
+    lines = spark.read.text(f"{work}/report").collect()
+    assert len(lines) == from_parquet.count() and all(r["value"].count("|") == 3 for r in lines)
 
 
 def test_sequence_scan_includes_both_ends(spark):
