@@ -98,8 +98,8 @@ def extreme_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields:
     row = F.struct(*[F.col(f) for f in fields])
     rank = F.struct(*[F.col(f) for f in order])
     pick = F.max_by(row, rank) if largest else F.min_by(row, rank)
-    # Null order fields would be skipped by min_by/max_by; they never win.
-    out = df.groupBy(*keys).agg(pick.alias("_row"))
+    # Rows whose order fields are all null never win; a keyless pick over no rows gives none.
+    out = df.groupBy(*keys).agg(pick.alias("_row")).filter(F.col("_row").isNotNull())
     return out.select(*keys, *[F.col("_row").getField(f).alias(f) for f in fields if f not in keys])
 
 
@@ -133,8 +133,9 @@ def global_apply(df: DataFrame,
 
 
 def hit_ratio_expr(predicate: Column, scale: float = 1.0) -> Column:
-    """Aggregate expression: ``scale`` times the share of rows meeting ``predicate``."""
-    return F.count_if(predicate) * F.lit(float(scale)) / F.count(F.lit(1))
+    """Aggregate expression: ``scale`` times the share of rows meeting ``predicate`` (null when
+    there are no rows)."""
+    return F.try_divide(F.count_if(predicate) * F.lit(float(scale)), F.count(F.lit(1)))
 
 
 def hit_ratio(df: DataFrame, predicate: Column, scale: float = 1.0, name: str = "ratio") -> DataFrame:

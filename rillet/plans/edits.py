@@ -25,8 +25,7 @@ from rillet.operators.aggregates import (chained_agg, distinct_rows, extreme_by,
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.dedup import drop_redeliveries
-from rillet.streaming.runner import (finish_partial_aggregate, run_partial_aggregate,
-                                     run_to_files)
+from rillet.streaming.runner import finish_partial_aggregate, land, run_partial_aggregate
 
 EDIT_COLUMNS = ["edit_id", "ts", "recv_ts", "channel", "title", "diff_url", "user", "byte_diff",
                 "summary", "is_minor", "is_new", "is_unpatrolled", "is_bot", "is_special", "is_talk"]
@@ -52,12 +51,13 @@ def _edits(spark: SparkSession, base_dir: str) -> DataFrame:
 BOT_EDIT_SHARE_SQL = """
 WITH e AS (SELECT DISTINCT edit_id, is_bot FROM edit_events)
 SELECT COUNT(*) AS edits, COUNT(*) FILTER (WHERE is_bot) AS bot_edits,
-       CAST(COUNT(*) FILTER (WHERE is_bot) AS DOUBLE) / COUNT(*) AS bot_share
+       CAST(COUNT(*) FILTER (WHERE is_bot) AS DOUBLE) / NULLIF(COUNT(*), 0) AS bot_share
 FROM e
 """
 
 
 def bot_edit_share(edits: DataFrame) -> DataFrame:
+    """Distinct edits, those by bots, and their share (null for a feed without edits)."""
     d = distinct_edits(edits, ["is_bot"])
     return global_agg(d, {
         "edits": F.count(F.lit(1)),
@@ -229,8 +229,7 @@ def edits_to_topic_job(spark: SparkSession, base_dir: str, work_dir: str | None
     work = work_dir or scratch_path(spark, "edits_to_topic")
     feed = drop_redeliveries(stream_table(spark, base_dir, "edit_events"), ["edit_id"], "recv_ts",
                              redelivery_within)
-    run_to_files(edit_messages(feed), f"{work}/topic", f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/topic")
+    return land(edit_messages(feed), f"{work}/topic", f"{work}/checkpoint", trigger=trigger)
 
 
 USER_EDIT_BYTES_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillet.operators.joins import time_window_join
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import run_to_files
+from rillet.streaming.runner import land
 
 CLICK_PURCHASE_JOIN_SQL = """
 SELECT c.user_id, c.event_id AS click_id, p.event_id AS purchase_id, c.ts AS click_ts, p.ts AS purchase_ts
@@ -54,5 +54,4 @@ def grade_salary_join_job(spark: SparkSession, base_dir: str, work_dir: str | No
     work = work_dir or scratch_path(spark, "grade_salary_join")
     grades = stream_table(spark, base_dir, "grade_events")
     salaries = stream_table(spark, base_dir, "salary_events")
-    run_to_files(grade_salary_join(grades, salaries), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/out")
+    return land(grade_salary_join(grades, salaries), f"{work}/out", f"{work}/checkpoint", trigger=trigger)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rillet.functions.text import repeat_expand
 from rillet.functions.timekeys import epoch_micros
@@ -17,9 +18,8 @@ from rillet.operators.enrich import async_lookup
 from rillet.operators.transforms import rebalance, union_all
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import (batch_folder_writer, finish_partial_aggregate,
-                                     read_batch_folders, run_idempotent, run_partial_aggregate,
-                                     run_to_files)
+from rillet.streaming.runner import (batch_folder_writer, finish_partial_aggregate, land,
+                                     read_batch_folders, run_idempotent, run_partial_aggregate)
 from rillet.streaming.state import run_running_totals, running_totals
 from rillet.streaming.time import arrival_time
 
@@ -98,8 +98,7 @@ def stream_sql_union_job(spark: SparkSession, base_dir: str, work_dir: str | Non
     a, b = feeds(stream_table(spark, base_dir, "order_events"))
     a.createOrReplaceTempView("A")
     b.createOrReplaceTempView("B")
-    run_to_files(spark.sql(STREAM_SQL_UNION), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/out")
+    return land(spark.sql(STREAM_SQL_UNION), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
 
 
 STREAM_TABLE_UNION_SQL = """
@@ -147,7 +146,8 @@ def running_order_totals_job(spark: SparkSession, base_dir: str, work_dir: str |
     run_running_totals(feed, ["user_id"], ["ts", "order_id"],
                        F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
                        "running_amount", _hour("ts"), work, f"{work}/checkpoint", trigger)
-    return read_batch_folders(spark, f"{work}/rows").select(
+    rows = feed.schema.add("running_amount", LongType())
+    return read_batch_folders(spark, f"{work}/rows", rows).select(
         "order_id", "user_id", "ts", "running_amount")
 
 
@@ -178,7 +178,8 @@ def enrich_and_count_job(spark: SparkSession, base_dir: str, work_dir: str | Non
     looked = looked.withColumn("_b", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
     run_running_totals(looked, ["key"], ["_b", "order_id"], F.lit(1).cast("bigint"), "count",
                        F.col("_b"), work, f"{work}/checkpoint", trigger)
-    return read_batch_folders(spark, f"{work}/rows").select("key", "count")
+    rows = looked.schema.add("count", LongType())
+    return read_batch_folders(spark, f"{work}/rows", rows).select("key", "count")
 
 
 IDEMPOTENT_BATCH_SINK_SQL = "SELECT * FROM order_events"
@@ -191,4 +192,4 @@ def idempotent_batch_sink_job(spark: SparkSession, base_dir: str, work_dir: str
     work = work_dir or scratch_path(spark, "idempotent_batch_sink")
     feed = stream_table(spark, base_dir, "order_events")
     run_idempotent(feed, batch_folder_writer(f"{work}/sink"), f"{work}/checkpoint", trigger)
-    return read_batch_folders(spark, f"{work}/sink")
+    return read_batch_folders(spark, f"{work}/sink", feed.schema)

@@ -40,8 +40,8 @@ def pair_parse_quarantine(lines: DataFrame, path: str) -> DataFrame:
     line_id, a, b, ok over both."""
     parsed = parse_pairs(lines, "line", "a", "b", "ok")
     parsed.select("line_id", "line", "a", "b", "ok").write.partitionBy("ok").parquet(path)
-    return lines.sparkSession.read.parquet(path).select(
-        "line_id", "a", "b", F.col("ok").cast("boolean").alias("ok"))
+    stored = lines.sparkSession.read.schema("line_id long, line string, a int, b int, ok boolean")
+    return stored.parquet(path).select("line_id", "a", "b", "ok")
 
 
 def pair_parse_quarantine_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from rillet.session import scratch_path
 from rillet.sources.cells import cell_writer, ensure_cell_table, read_cells, to_cells
 from rillet.sources.queue import RECORD_IDENTITY, distinct_records
 from rillet.sources.tables import stream_table
-from rillet.streaming.runner import (finish_partial_aggregate, run_idempotent,
-                                     run_partial_aggregate, run_to_files)
+from rillet.streaming.runner import (finish_partial_aggregate, land, run_idempotent,
+                                     run_partial_aggregate)
 
 DEFAULT_PREFIX = "PREFIX:"
 
@@ -35,9 +35,8 @@ def topic_ingest_job(spark: SparkSession, base_dir: str, work_dir: str | None =
     file sink's commit log makes restarts neither lose nor repeat a record.  Use
     ``{'processingTime': '1 second'}`` as trigger to checkpoint every second."""
     work = work_dir or scratch_path(spark, "topic_ingest")
-    run_to_files(distinct_records(_records(spark, base_dir)), f"{work}/table",
-                 f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/table")
+    return land(distinct_records(_records(spark, base_dir)), f"{work}/table",
+                f"{work}/checkpoint", trigger=trigger)
 
 
 PREFIX_RELAY_SQL = """
@@ -56,9 +55,9 @@ def prefix_relay_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_P
     """Relay to an output topic folder (``rillet.sources.queue.write_queue`` for a live topic,
     checkpointing every 5 s)."""
     work = work_dir or scratch_path(spark, "prefix_relay")
-    run_to_files(relay(_records(spark, base_dir), prefix), f"{work}/topic", f"{work}/checkpoint",
-                 trigger=trigger)
-    return spark.read.parquet(f"{work}/topic").select(*RECORD_IDENTITY, "value")
+    relayed = land(relay(_records(spark, base_dir), prefix), f"{work}/topic", f"{work}/checkpoint",
+                   trigger=trigger)
+    return relayed.select(*RECORD_IDENTITY, "value")
 
 
 TOPIC_WORD_COUNT_SQL = """

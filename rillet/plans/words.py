@@ -18,8 +18,7 @@ from rillet.operators.transforms import spread_if_narrow
 from rillet.session import scratch_path
 from rillet.sources.files import text_scan
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import (finish_partial_aggregate, run_partial_aggregate,
-                                     run_to_files)
+from rillet.streaming.runner import finish_partial_aggregate, land, run_partial_aggregate
 
 # Word totals from a registered table of (word, frequency) rows, as SQL text; ``{view}`` is the
 # name the table was registered under.
@@ -174,9 +173,8 @@ def token_stream_job(spark: SparkSession, base_dir: str, work_dir: str | None =
     the file sink's commit log), and read the records back from the written lines."""
     work = work_dir or scratch_path(spark, "token_stream")
     lines = stream_table(spark, base_dir, "text_lines")
-    run_to_files(render_token(token_stream(lines)), f"{work}/out", f"{work}/checkpoint",
-                 fmt="text", trigger=trigger)
-    written = spark.read.text(f"{work}/out")
+    written = land(render_token(token_stream(lines)), f"{work}/out", f"{work}/checkpoint",
+                   fmt="text", trigger=trigger)
     return written.select(F.regexp_extract("value", r"^\((.*),1\)$", 1).alias("word"),
                           F.lit(1).alias("one"))
 

@@ -64,6 +64,23 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return q
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def land(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+         trigger: Mapping | None = None, **options) -> DataFrame:
+    """``run_to_files``, then read what the sink holds with the stream's own schema (so an
+    input without rows gives an empty table rather than an error)."""
+    run_to_files(stream, path, checkpoint, fmt=fmt, trigger=trigger, **options)
+    spark = stream.sparkSession
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).format(fmt).load(path)
+
+
 def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that replaces ``<path>/batch=<id>`` on every call."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +98,10 @@ def run_idempotent(stream: DataFrame, writer: Callable[[DataFrame, int], None],
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Everything written by ``batch_folder_writer`` (without the batch column)."""
+    """Everything written by ``batch_folder_writer`` (without the batch column); empty with
+    ``schema`` when no batch has been written."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -95,7 +115,14 @@ def run_partial_aggregate(stream: DataFrame, keys: Sequence[str | Column], parti
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy(*keys).agg(*[a.alias(n) for n, a in partials.items()])
          .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
-    return run_idempotent(stream, write, checkpoint, trigger)
+    q = run_idempotent(stream, write, checkpoint, trigger)
+    spark = stream.sparkSession
+    if (trigger or AVAILABLE_NOW).get("availableNow") and not path_exists(spark, path):
+        # No batch has run (no input yet): leave an empty first batch, which batch 0 replaces
+        # if it ever runs, so readers see an empty aggregate.
+        shape = stream.groupBy(*keys).agg(*[a.alias(n) for n, a in partials.items()]).schema
+        spark.createDataFrame([], shape).write.mode("overwrite").parquet(f"{path}/batch=0")
+    return q
 
 
 def finish_partial_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
