@@ -8,16 +8,24 @@ never share state by accident.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; raises if the session names none."""
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    On a cluster the session must name one (there is no safe default: a machine-local folder
+    is not visible to other executors).  In local mode, where every executor is this process,
+    an unset folder is replaced by a new temporary one for the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write tables or checkpoints need a "
