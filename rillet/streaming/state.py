@@ -64,3 +64,11 @@ def run_running_totals(stream: DataFrame, keys: Sequence[str], order: Sequence[s
         totals.write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
         batch.unpersist()
     return run_idempotent(stream, write, checkpoint, trigger)
+
+
+def running_totals_per_trigger(stream: DataFrame, keys: Sequence[str], value: Column,
+                               name: str) -> DataFrame:
+    """Per-trigger form: the total per key so far, emitted once per micro-batch for every key
+    that changed (run it in ``update`` output mode).  The per-key total is kept in the state
+    store and merged map-side, so a hot key costs one partial row per task."""
+    return stream.groupBy(*keys).agg(F.sum(value).alias(name))
