@@ -126,8 +126,32 @@ def run_partial_aggregate(stream: DataFrame, keys: Sequence[str | Column], parti
 
 
 def finish_partial_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
-                             merge: Mapping[str, Column], schema=None) -> DataFrame:
+                             merge: Mapping[str, Column], schema=None,
+                             snapshot: str | None = None) -> DataFrame:
     """Merge the partial rows of all batches: ``merge`` maps each output to an aggregate over the
-    partial column of the same name (``F.sum('count')`` for counts and sums)."""
-    parts = read_batch_folders(spark, path, schema)
+    partial column of the same name (``F.sum('count')`` for counts and sums).
+
+    With ``snapshot`` (written by ``compact_partial_aggregate``), only the batches after the
+    snapshot are read besides it; the filter on the ``batch`` folder column prunes the older
+    folders, so the cost of a read stays bounded on a long-running stream."""
+    parts = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        through = snap.select(F.max("through_batch")).first()[0]
+        if through is not None:
+            parts = parts.filter(F.col("batch") > F.lit(through)).drop("batch").unionByName(
+                snap.drop("through_batch"))
+    parts = parts.drop("batch") if "batch" in parts.columns else parts
     return parts.groupBy(*keys).agg(*[m.alias(n) for n, m in merge.items()])
+
+
+def compact_partial_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
+                              merge: Mapping[str, Column], snapshot: str,
+                              previous: str | None = None) -> None:
+    """Write the merged partials of every batch written so far (plus a previous snapshot) to the
+    new folder ``snapshot``, with the last batch it covers.  ``merge`` must give partials again
+    (sums of counts and sums do), so the snapshot can be merged with later batches."""
+    parts = spark.read.parquet(path)
+    through = parts.select(F.max("batch")).first()[0]
+    merged = finish_partial_aggregate(spark, path, keys, merge, snapshot=previous)
+    merged.withColumn("through_batch", F.lit(through).cast("long")).write.parquet(snapshot)

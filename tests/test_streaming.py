@@ -140,3 +140,31 @@ def test_streamed_word_jobs_equal_batch_and_survive_restart(spark, data_root):
     assert as_multiset(again.collect()) == want
     tokens = words.token_stream_job(spark, base, work_dir=fresh())
     assert as_multiset(tokens.collect()) == as_multiset(words.token_stream(lines).collect())
+
+
+def test_partial_aggregate_snapshot(spark):
+    from rillet.streaming.runner import (compact_partial_aggregate, finish_partial_aggregate,
+                                         run_partial_aggregate)
+
+    work = fresh()
+    schema = "k string, v long"
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("b", 4), ("c", 5)]]
+
+    def add(i):
+        spark.createDataFrame(batches[i], schema).coalesce(1).write.parquet(f"{work}/in/{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/in/*")
+        run_partial_aggregate(stream, ["k"], {"s": F.sum("v")}, f"{work}/p", f"{work}/cp")
+
+    add(0)
+    add(1)
+    compact_partial_aggregate(spark, f"{work}/p", ["k"], {"s": F.sum("s")}, f"{work}/snap1")
+    add(2)
+    merge = {"s": F.sum("s")}
+    with_snapshot = finish_partial_aggregate(spark, f"{work}/p", ["k"], merge, snapshot=f"{work}/snap1")
+    plain = finish_partial_aggregate(spark, f"{work}/p", ["k"], merge)
+    want = [("a", 4), ("b", 6), ("c", 5)]
+    assert sorted(tuple(r) for r in with_snapshot.collect()) == want
+    assert sorted(tuple(r) for r in plain.collect()) == want
+    compact_partial_aggregate(spark, f"{work}/p", ["k"], merge, f"{work}/snap2", previous=f"{work}/snap1")
+    again = finish_partial_aggregate(spark, f"{work}/p", ["k"], merge, snapshot=f"{work}/snap2")
+    assert sorted(tuple(r) for r in again.collect()) == want
