@@ -3,9 +3,11 @@
 Elements are rows with a key, a value and an event time in epoch milliseconds.  Every windowed
 join here is an *equi-join on (key, window)*: the window start is computed as a column on each
 side, so Spark plans an ordinary shuffle (or broadcast) hash/sort-merge join, a hot key is split
-across its windows, and AQE can split what is still skewed.  The same functions accept
-streaming DataFrames: stream-stream inner joins on (key, window) keep their state in the state
-store (bounded when a watermark is given).
+across its windows, and AQE can split what is still skewed.  ``tumbling_join`` (inner),
+``sliding_join`` and ``time_window_join`` also accept streaming DataFrames: a stream-stream inner
+join on (key, window) keeps both sides in the state store for as long as the query runs (see
+``rillet.plans.elements.late_element_join`` for the watermarked form that evicts closed
+windows).  The outer, last-wins, co-group, session and interval forms are batch operators.
 
 Rows with a null key never match and are dropped first.
 """
