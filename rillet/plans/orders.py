@@ -23,7 +23,9 @@ from rillet.streaming.runner import (batch_folder_writer, finish_partial_aggrega
 from rillet.streaming.state import run_running_totals, running_totals
 from rillet.streaming.time import arrival_time
 
-HOUR_US = 3_600_000_000
+# Time buckets for the running totals: a buyer's orders are summed by as many tasks as the
+# buyer has non-empty minutes.
+MINUTE_US = 60_000_000
 
 GLOBAL_ORDER_STATS_SQL = """
 WITH o AS (SELECT DISTINCT order_id, amount FROM order_events)
@@ -124,8 +126,8 @@ FROM o
 """
 
 
-def _hour(ts: str):
-    return F.floor(epoch_micros(ts) / F.lit(HOUR_US))
+def _minute(ts: str):
+    return F.floor(epoch_micros(ts) / F.lit(MINUTE_US))
 
 
 def running_order_totals(orders: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def running_order_totals(orders: DataFrame) -> DataFrame:
     d = orders.select("order_id", "user_id", "ts", "amount").distinct()
     out = running_totals(d, ["user_id"], ["ts", "order_id"],
                          F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
-                         "running_amount", _hour("ts"))
+                         "running_amount", _minute("ts"))
     return out.select("order_id", "user_id", "ts", "running_amount")
 
 
@@ -145,7 +147,7 @@ def running_order_totals_job(spark: SparkSession, base_dir: str, work_dir: str |
         "order_id", "user_id", "ts", "amount").dropDuplicates(["order_id"])
     run_running_totals(feed, ["user_id"], ["ts", "order_id"],
                        F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
-                       "running_amount", _hour("ts"), work, f"{work}/checkpoint", trigger)
+                       "running_amount", _minute("ts"), work, f"{work}/checkpoint", trigger)
     rows = feed.schema.add("running_amount", LongType())
     return read_batch_folders(spark, f"{work}/rows", rows).select(
         "order_id", "user_id", "ts", "running_amount")
