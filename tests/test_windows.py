@@ -63,3 +63,14 @@ def test_bulk_iterate_stops_when_termination_is_empty(spark):
     out = bulk_iterate(df, lambda d, i: d.select((F.col("n") + 1).alias("n")), 1_000,
                        terminate=lambda d: d.filter(F.col("n") < 20), checkpoint_every=5)
     assert out.first()["n"] == 20
+
+
+def test_ordered_fold_follows_time_order(spark):
+    from rillet.streaming.time import window_fold_ordered
+
+    # Text concatenation is order-sensitive: the fold must see values in time order.
+    df = spark.createDataFrame([("u", at(3), "c"), ("u", at(1), "a"), ("u", at(2), "b"), ("v", at(7), "z")],
+                               "user string, ts timestamp, s string")
+    got = {r["user"]: r["folded"] for r in window_fold_ordered(
+        df, "ts", "5 seconds", ["user"], ["ts"], "s", F.lit(""), lambda acc, v: F.concat(acc, v)).collect()}
+    assert got == {"u": "abc", "v": "z"}
