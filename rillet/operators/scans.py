@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.session import ensure_lineage_dir
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -86,3 +88,18 @@ def bucketed_sessions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: S
     return (rows.join(summary, [*keys, "_bucket"], "left")
             .withColumn(session, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_new", "_local", "_offset"))
+
+
+def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  partitions: int | None = None, name: str = "_bucket") -> DataFrame:
+    """Add a bucket column from range partitioning on (keys, order): within a key the buckets
+    follow the order, and a key with many rows spans many buckets even when its rows share one
+    instant.
+
+    Range bounds come from a sample, which can differ between two evaluations of an input whose
+    row order is not fixed, so the assignment is checkpointed once (into the shared checkpoint
+    folder) and every later use reads the same buckets.  Costs a range shuffle and a write."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ensure_lineage_dir(df.sparkSession)
+    bucketed = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(name, F.spark_partition_id())
+    return bucketed.checkpoint(eager=True)

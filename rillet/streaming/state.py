@@ -19,15 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from rillet.operators.scans import bucketed_running_sum
+from rillet.operators.scans import bucketed_running_sum, range_buckets
 from rillet.streaming.runner import run_idempotent
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
-                   name: str, bucket: Column) -> DataFrame:
+                   name: str, bucket: Column | None = None) -> DataFrame:
     """Add ``name`` = total of ``value`` per key over this and all earlier rows along ``order``.
-    ``bucket`` must not decrease along ``order`` (e.g. the hour of the first order column)."""
-    rows = df.withColumn("_bucket", bucket)
+    ``bucket`` must not decrease along ``order`` (e.g. the minute of the first order column);
+    without one, buckets come from range partitioning on (keys, order), which also splits a key
+    whose rows share one instant."""
+    rows = df.withColumn("_bucket", bucket) if bucket is not None else range_buckets(df, keys, order)
     return bucketed_running_sum(rows, keys, order, "_bucket", value, name).drop("_bucket")
 
 
@@ -41,9 +43,10 @@ def _read_totals(spark: SparkSession, path: str, batch_id: int, keys: Sequence[s
 
 
 def run_running_totals(stream: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
-                       name: str, bucket: Column, out: str, checkpoint: str,
+                       name: str, bucket: Column | None, out: str, checkpoint: str,
                        trigger: Mapping | None = None):
-    """Stream form of ``running_totals``: rows to ``<out>/rows``, totals to ``<out>/totals``."""
+    """Stream form of ``running_totals``: rows to ``<out>/rows``, totals to ``<out>/totals``.
+    ``bucket`` as in ``running_totals`` (None: range buckets within each micro-batch)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch feeds two writes (rows and totals); keep it so upstream work such as

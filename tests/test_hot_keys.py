@@ -116,3 +116,34 @@ def test_running_totals_hot_buyer(spark):
         totals[user] += amount or 0
         want[oid] = totals[user]
     assert got == want
+
+
+def test_running_totals_range_buckets_split_a_burst(spark):
+    from rillet.operators.scans import range_buckets
+    from rillet.streaming.state import running_totals
+
+    # A third of the rows belong to one key at one instant; the rest spread over other keys.
+    rows = [(1, i, 7, i % 5) for i in range(300)] + [(k % 40 + 2, 1000 + k, k, 1) for k in range(600)]
+    df = spark.createDataFrame(rows, "user long, id long, ts long, v long")
+    bucketed = range_buckets(df, ["user"], ["ts", "id"], 8)
+    assert bucketed.filter("user = 1").select("_bucket").distinct().count() > 1
+    got = {r["id"]: r["run"] for r in running_totals(df, ["user"], ["ts", "id"], F.col("v"), "run").collect()}
+    totals, want = defaultdict(int), {}
+    for user, i, ts, v in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        totals[user] += v
+        want[i] = totals[user]
+    assert got == want
+
+
+def test_value_changes_with_range_buckets(spark):
+    rows = elements(600, 9) + [(10_000 + i, "hot", "b" if i % 3 else "a", 1_000, 0) for i in range(200)]
+    got = sorted(r["seq"] for r in element_value_changes(spark.createDataFrame(rows, SCHEMA), bucket_ms=None).collect())
+    by_key = defaultdict(list)
+    for s, k, v, t, _ in rows:
+        if k is not None:
+            by_key[k].append((t, s, v))
+    want = []
+    for seq in by_key.values():
+        seq.sort()
+        want += [s for i, (t, s, v) in enumerate(seq) if i == 0 or seq[i - 1][2] != v]
+    assert got == sorted(want)

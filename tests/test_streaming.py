@@ -168,3 +168,18 @@ def test_partial_aggregate_snapshot(spark):
     compact_partial_aggregate(spark, f"{work}/p", ["k"], merge, f"{work}/snap2", previous=f"{work}/snap1")
     again = finish_partial_aggregate(spark, f"{work}/p", ["k"], merge, snapshot=f"{work}/snap2")
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_stream_running_totals_with_range_buckets(spark, data_root):
+    from rillet.streaming.state import run_running_totals
+
+    base = f"{data_root}/odd"
+    work = fresh()
+    feed = stream_table(spark, base, "order_events").select("order_id", "user_id", "ts", "amount") \
+        .dropDuplicates(["order_id"])
+    amount = F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))
+    run_running_totals(feed, ["user_id"], ["ts", "order_id"], amount, "running_amount", None,
+                       work, f"{work}/checkpoint")
+    got = read_batch_folders(spark, f"{work}/rows").select("order_id", "user_id", "ts", "running_amount")
+    want = orders.running_order_totals(read_table(spark, base, "order_events"))
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
