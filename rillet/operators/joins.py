@@ -157,13 +157,13 @@ def sliding_join(left: DataFrame, right: DataFrame, size_ms: int, slide_ms: int,
 
 def session_join(left: DataFrame, right: DataFrame, gap_ms: int,
                  left_side: Side = Side(), right_side: Side = Side(),
-                 bucket_ms: int = 3_600_000) -> DataFrame:
+                 bucket_ms: int | None = 3_600_000) -> DataFrame:
     """Same-key pairs inside event-time sessions formed over *both* inputs.
 
     Per key, the elements of both sides ordered by time start a new session where the gap to the
     previous one exceeds ``gap_ms``; sessions holding one side only give nothing.  Session ids come
-    from ``bucketed_sessions`` (hot keys stay parallel), then the sides meet in an equi-join on
-    (key, session)."""
+    from ``bucketed_sessions`` (hot keys stay parallel; ``bucket_ms=None`` for range buckets),
+    then the sides meet in an equi-join on (key, session)."""
     u = _tagged_union(left, right, left_side, right_side, lambda t: F.lit(0))
     # Rows with equal times always share a session, so the tie-break only fixes the scan order.
     s = bucketed_sessions(u, ["key"], "_ts", ["_side", "_seq"], gap_ms, bucket_ms, "_sid")

@@ -59,17 +59,21 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def bucketed_sessions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str],
-                      gap: int, bucket_size: int, session: str = "session_id") -> DataFrame:
+                      gap: int, bucket_size: int | None, session: str = "session_id") -> DataFrame:
     """Number the sessions of each key: rows ordered by ``time`` start a new session where the
     time since the previous row exceeds ``gap`` (rows exactly ``gap`` apart share one).
 
     Sessions are first found inside time buckets of ``bucket_size``; a bucket's first session
     joins the previous non-empty bucket's last one when the two are at most ``gap`` apart.  With
     ``n(b)`` local sessions and ``c(b)`` = 1 for a joined first session, bucket b's sessions are
-    numbered from ``sum(n(b') for b' < b) - sum(c(b'') for b'' <= b)``.
+    numbered from ``sum(n(b') for b' < b) - sum(c(b'') for b'' <= b)``.  This holds for any
+    buckets that cut each key's time-ordered rows into consecutive runs, so with
+    ``bucket_size=None`` range buckets are used instead of time buckets.
     """
-    b = F.floor(F.col(time) / F.lit(bucket_size))
-    rows = df.withColumn("_bucket", b)
+    if bucket_size is None:
+        rows = range_buckets(df, keys, [time, *tiebreak])
+    else:
+        rows = df.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_size)))
     order = [F.col(time), *_cols(tiebreak)]
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     gap_before = F.col(time) - F.lag(F.col(time)).over(inner)

@@ -147,3 +147,13 @@ def test_value_changes_with_range_buckets(spark):
         seq.sort()
         want += [s for i, (t, s, v) in enumerate(seq) if i == 0 or seq[i - 1][2] != v]
     assert got == sorted(want)
+
+
+def test_session_join_range_buckets_with_a_burst(spark):
+    left_rows = elements(500, 11) + [(20_000 + i, "hot", str(i), 5_000, 0) for i in range(150)]
+    right_rows = elements(250, 12) + [(30_000 + i, "hot", "r", 5_000, 0) for i in range(3)]
+    left, right = spark.createDataFrame(left_rows, SCHEMA), spark.createDataFrame(right_rows, SCHEMA)
+    by_range = session_join(left, right, 5_000, bucket_ms=None).collect()
+    by_time = session_join(left, right, 5_000, bucket_ms=7_000).collect()
+    key = lambda r: (r["key"], r["left_value"] or "", r["right_value"] or "", r["left_ts"], r["right_ts"])
+    assert sorted(map(key, by_range)) == sorted(map(key, by_time))
