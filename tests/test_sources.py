@@ -89,3 +89,23 @@ def test_jsonld_extract_from_collection(spark, data_root):
     assert as_multiset(got.collect()) == as_multiset(duck_for(base).execute(JSONLD_EXTRACT_SQL).fetchall())
     keyed = spark.read.json(f"{work}/keyed")
     assert keyed.count() == got.count()
+
+
+def test_queue_records_from_connector_rows(spark):
+    import datetime as dt
+
+    from rillet.plans.topics import relay
+    from rillet.sources.queue import queue_records
+
+    # Rows shaped like the Kafka connector's output; the payloads are made up for the test.
+    raw = spark.createDataFrame(
+        [(b"tenant-1", "café ok".encode(), "edits-raw", 0, 5, dt.datetime(2026, 3, 2)),
+         (None, None, "edits-raw", 0, 6, dt.datetime(2026, 3, 2)),
+         (b"k", b"", "orders-in", 1, 0, dt.datetime(2026, 3, 2))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    records = queue_records(raw)
+    assert records.columns == ["topic", "kafka_partition", "msg_offset", "msg_key", "value", "ts", "ingest_ts"]
+    got = sorted((r["msg_offset"], r["msg_key"], r["value"]) for r in records.collect())
+    assert got == [(0, "k", ""), (5, "tenant-1", "café ok"), (6, None, None)]
+    relayed = sorted((r["msg_offset"], r["value"]) for r in relay(records.union(records)).collect())
+    assert relayed == [(0, "PREFIX:"), (5, "PREFIX:café ok"), (6, None)]
