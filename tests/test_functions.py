@@ -1,7 +1,5 @@
 """Tokenizers, pair parsing, window keys and other column functions on small hand-made rows."""
 
-from pyspark.sql import functions as F
-
 from rillet.functions.pairs import parse_pairs, render_nested, render_pair
 from rillet.functions.text import explode_words, repeat_expand, whitespace_tokens
 from rillet.functions.timekeys import bucket_key, sliding_starts_ms, utc_second_key, window_start_ms
@@ -84,4 +82,3 @@ def test_word_count_plan_stays_in_jvm(spark):
     df = spark.createDataFrame([(x,) for x in SHORT_LINES], "line string")
     plan = word_count(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F  # functions module is used by the library under test
