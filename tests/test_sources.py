@@ -109,3 +109,29 @@ def test_queue_records_from_connector_rows(spark):
     assert got == [(0, "k", ""), (5, "tenant-1", "café ok"), (6, None, None)]
     relayed = sorted((r["msg_offset"], r["value"]) for r in relay(records.union(records)).collect())
     assert relayed == [(0, "PREFIX:"), (5, "PREFIX:café ok"), (6, None)]
+
+
+def test_watched_folder_numbers_lines_across_splits(spark):
+    import os
+
+    from rillet.plans.ingest import watched_folder_ingest
+
+    work = fresh()
+    os.makedirs(f"{work}/inbox/a")
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(2000)] + ["", "  ", "last"]
+    with open(f"{work}/inbox/a/big.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(f"{work}/inbox/small.txt", "w") as fh:
+        fh.write("one\n\nthree\n")
+    with open(f"{work}/inbox/skip.csv", "w") as fh:
+        fh.write("not,read\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        got = watched_folder_ingest(spark, f"{work}/inbox", f"{work}/job", recursive=True).collect()
+    finally:
+        spark.conf.set(key, before)
+    want = [("a/big.txt", i + 1, s) for i, s in enumerate(lines)] + \
+        [("small.txt", 1, "one"), ("small.txt", 2, ""), ("small.txt", 3, "three")]
+    assert sorted(tuple(r) for r in got) == sorted(want)
