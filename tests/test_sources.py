@@ -135,3 +135,10 @@ def test_watched_folder_numbers_lines_across_splits(spark):
     want = [("a/big.txt", i + 1, s) for i, s in enumerate(lines)] + \
         [("small.txt", 1, "one"), ("small.txt", 2, ""), ("small.txt", 3, "three")]
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_jdbc_reads_declare_types_from_the_schema():
+    from rillet.plans.accounts import ACCOUNT_SCHEMA
+    from rillet.sources.jdbc import _ddl
+
+    assert _ddl(ACCOUNT_SCHEMA) == "id BIGINT, name STRING, password INT"
