@@ -1,10 +1,14 @@
 """Removal of word passages that an earlier document already has.
 
-Every window of ``size`` consecutive words has a *minimiser*, the smallest coded pair of neighbouring
+Every window of ``size`` consecutive words has a *minimiser*, the smallest coded group of neighbouring
 words inside it.  Consecutive windows of a document mostly share one, so they travel together as one
-packed string (a super-k-mer) to the bucket of that minimiser: about three times the text is
-shuffled instead of ``size`` times.  Equal windows have equal minimisers and therefore meet in one
-bucket, where sorting them shows which document has each window first.
+packed string (a super-k-mer) to the bucket of that minimiser instead of one by one.  Equal windows
+have equal minimisers and therefore meet in one bucket, where sorting them shows which document has
+each window first.
+
+A window can only repeat if its minimiser occurs in another document as well.  So the codes of all
+minimisers are compared first, and only windows around shared ones are packed: most texts are
+mostly unique, and their words stay where they are.
 """
 
 from __future__ import annotations
@@ -13,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, functions as F
 
-from rillet.llm.wordcodes import Words, sequence_codes, slices, split_words
+from rillet.llm.wordcodes import Words, mix, sequence_codes, slices, split_words
 
 #: Words of the coded groups from which minimisers are chosen.
-MINIMISER_WORDS = 2
+MINIMISER_WORDS = 5
 #: Bytes of packed strings that a bucket task sorts at once; a bucket's own groups are kept whole.
 SORT_BYTES = 1 << 23
 SECOND_STEP = 0xC2B2AE3D27D4EB4F
@@ -38,14 +43,18 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     Rows that share a doc_id don't affect each other."""
     texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"),
                              F.col("text").cast("string"))
-    repeated = (texts.where("doc_id is not null and text is not null")
+    alike = Window.partitionBy("minimiser")
+    shared = (texts.select("doc_id", "text").where("doc_id is not null and text is not null")
+              .mapInArrow(lambda batches: _minimisers(batches, size), "minimiser long, doc_id long")
+              .withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)})
+              .where("low < high").groupBy("doc_id").agg(F.collect_list("minimiser").alias("minimisers")))
+    # Both joins read the texts by doc_id, so Spark shuffles them once for the two.
+    repeated = (texts.join(shared, "doc_id", "left")
                 .mapInArrow(lambda batches: _pack(batches, size), _PACKED)
                 .repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
                 .mapInArrow(lambda batches: _repeated(batches, size), _RANGES)
-                .groupBy("doc_id", "version")
-                .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
-    return (texts.join(repeated, ["doc_id", "version"], "left")
-            .select("doc_id", "text", "begins", "ends")
+                .groupBy("doc_id").agg(F.collect_list(F.struct("version", "begin", "end")).alias("ranges")))
+    return (texts.join(repeated, "doc_id", "left")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
@@ -73,27 +82,54 @@ def _joined(words: Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), begins
 
 
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that lie in one text: first word, row and minimiser."""
+    if len(words.code) < size:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    least = _least(sequence_codes(words.code, MINIMISER_WORDS), size - MINIMISER_WORDS + 1)
+    windows = np.flatnonzero(words.row[:len(least)] == words.row[size - 1:])
+    return windows, words.row[windows], least[windows]
+
+
+def _minimisers(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The minimisers of each text, once for each run of windows."""
+    for batch in (part for whole in batches for part in slices(whole, 1)):
+        _, row, least = _windows(split_words(batch.column(1)), size)
+        new = np.ones(len(row), bool)
+        new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
+        yield pa.record_batch([pa.array(least[new].view(np.int64)), batch.column(0).take(pa.array(row[new]))],
+                              ["minimiser", "doc_id"])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The super-k-mers of each text, with the place of their first word."""
-    for batch in (part for whole in batches for part in slices(whole, 2)):
-        words = split_words(batch.column(2))
-        if len(words.code) < size:
-            continue
-        least = _least(sequence_codes(words.code, MINIMISER_WORDS), size - MINIMISER_WORDS + 1)
-        windows = np.flatnonzero(words.row[:len(least)] == words.row[size - 1:])
-        if not len(windows):
-            continue
-        least, row = least[windows], words.row[windows]
-        opens = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])]))
-        closes = np.concatenate([opens[1:], [len(windows)]]) - 1
-        text, begins = _joined(words)
-        first, last = windows[opens], windows[closes] + size
-        packed = [text[a:b - 1] for a, b in zip(begins[first].tolist(), begins[last].tolist())]
-        rows = pa.array(row[opens])
-        yield pa.record_batch([
-            pa.array(least[opens].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
-            pa.array((first - words.first[row[opens]]).astype(np.int32)), pa.array(packed, pa.binary())],
-            ["minimiser", "doc_id", "version", "at", "words"])
+    """The super-k-mers of each text around shared minimisers, with the place of their first word."""
+    for whole in batches:
+        whole = whole.filter(whole.column(3).is_valid())
+        for batch in slices(whole, 2):
+            words = split_words(batch.column(2))
+            windows, row, least = _windows(words, size)
+            # A window stays if its text is listed with its minimiser: pairs are compared by their codes.
+            lists = batch.column(3)
+            owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), pc.list_value_length(lists))
+            listed = mix(lists.flatten().to_numpy().view(np.uint64) + owner)
+            keep = np.isin(mix(least + row.astype(np.uint64)), listed)
+            if keep.any():
+                yield _super_kmers(batch, words, windows[keep], row[keep], least[keep], size)
+
+
+def _super_kmers(batch: pa.RecordBatch, words: Words, windows: np.ndarray, row: np.ndarray, least: np.ndarray,
+                 size: int) -> pa.RecordBatch:
+    opens = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (windows[1:] != windows[:-1] + 1)
+                                           | (row[1:] != row[:-1])]))
+    closes = np.concatenate([opens[1:], [len(windows)]]) - 1
+    text, begins = _joined(words)
+    first, last = windows[opens], windows[closes] + size
+    packed = [text[a:b - 1] for a, b in zip(begins[first].tolist(), begins[last].tolist())]
+    rows = pa.array(row[opens])
+    return pa.record_batch([
+        pa.array(least[opens].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
+        pa.array((first - words.first[row[opens]]).astype(np.int32)), pa.array(packed, pa.binary())],
+        ["minimiser", "doc_id", "version", "at", "words"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -161,16 +197,18 @@ class _Seen:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole, 1)):
+    for batch in (part for whole in batches for part in slices(whole, 2)):
         counts, removed, kept = [], [], []
-        for text, begins, ends in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+        for version, text, ranges in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
             words = (text or "").encode().split()
             counts.append(len(words))
-            if begins:
-                keep = np.zeros(len(words) + 1, np.int64)
-                np.add.at(keep, begins, 1)
-                np.add.at(keep, ends, -1)
-                words = [words[k] for k in np.flatnonzero(np.cumsum(keep[:-1]) == 0).tolist()]
+            if ranges:
+                borders = np.zeros(len(words) + 1, np.int64)
+                for r in ranges:
+                    if r["version"] == version:
+                        borders[r["begin"]] += 1
+                        borders[r["end"]] -= 1
+                words = [words[k] for k in np.flatnonzero(np.cumsum(borders[:-1]) == 0).tolist()]
             removed.append(counts[-1] - len(words))
             kept.append(b" ".join(words))
         yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
