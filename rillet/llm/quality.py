@@ -89,14 +89,13 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, most_rows: int
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min(good.cast("double")).alias("label")))
-    meta = _metadata(documents)
-    table = (documents.where("text is not null and doc_id is not null")
-             .select("doc_id", F.col("text").cast("string"), *meta)
-             .join(known, "doc_id", "left"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_003)) / 1_000_003
-    n_known, n_all = known.count(), documents.count()
-    part = table.where(draw < F.when(F.col("label").isNotNull(), most_rows / max(1, n_known))
-                       .otherwise(most_rows / max(1, n_all)))
+    share = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_003)) / 1_000_003
+    # About most_rows short rows: small enough to send to every task, so no text is shuffled.
+    drawn = F.broadcast(known.where(share < most_rows / max(1, known.count())))
+    more = share < most_rows / max(1, documents.count())
+    part = (documents.where("text is not null and doc_id is not null")
+            .select("doc_id", F.col("text").cast("string"), *_metadata(documents))
+            .join(drawn, "doc_id", "left").where(F.col("label").isNotNull() | more))
     rows = part.select("text", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(ASIDE)) == 0).alias("aside"),
                        *part.columns[2:-1]).mapInArrow(_sample, _SAMPLE).toArrow()
     label = rows["label"].to_numpy()
