@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # '(' a ',' b ')' with optionally signed decimal integers, after spaces are removed.
-PAIR_PATTERN = r"^\(([+-]?[0-9]+),([+-]?[0-9]+)\)$"
+PAIR_PATTERN = r"^\(([+-]?[0-9]+),([+-]?[0-9]+)\)\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

@@ -44,7 +44,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     a line of only white space gives ``[]``.
     """
     text = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(text, WHITESPACE_CHAR + "+$", "")
+    stripped = F.regexp_replace(text, WHITESPACE_CHAR + r"+\z", "")
     return F.when(
         (stripped == "") & (text != ""), F.array().cast("array<string>")
     ).otherwise(F.split(stripped, WHITESPACE_CHAR))

@@ -25,8 +25,9 @@ def utc_day(ts: Column | str) -> Column:
 
 def utc_second_key(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a ``timestamp`` in UTC: a one-second text key."""
-    wall_clock_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
-    return F.date_format(wall_clock_utc, "yyyy-MM-dd HH:mm:ss")
+    second = F.pmod(F.floor(epoch_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+    return F.concat_ws(" ", utc_day(ts).cast("string"), F.format_string(
+        "%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60))
 
 
 def window_start_ms(ts_ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:

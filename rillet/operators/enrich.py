@@ -12,59 +12,74 @@ them as they complete.  Either way the set of output rows does not depend on con
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class LookupTimeout(RuntimeError):
     """A lookup took longer than its timeout; the task fails."""
 
 
-def _lookup_rows(batches: Iterator[pd.DataFrame], lookup: Callable, column: str, out: str,
-                 keep: Sequence[str], capacity: int, timeout: float, ordered: bool,
-                 threads: int) -> Iterator[pd.DataFrame]:
-    def emit(rows: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=[*keep, out])
+class _Call:
+    """One lookup in flight; its time runs from its own start on a thread."""
 
+    def __init__(self, pool: cf.Executor, lookup: Callable, value: object, row: int, timeout: float) -> None:
+        self.row, self.timeout, self.start = row, timeout, None
+        self.future = pool.submit(self._run, lookup, value)
+
+    def _run(self, lookup: Callable, value: object) -> tuple[object, float]:
+        self.start = time.monotonic()
+        return lookup(value), time.monotonic() - self.start
+
+    def left(self) -> float:
+        """Seconds until the call is overdue."""
+        return self.timeout - (time.monotonic() - self.start if self.start else 0)
+
+    def results(self) -> Iterator[tuple[int, object]]:
+        while not self.future.done() and self.left() > 0:
+            cf.wait([self.future], timeout=self.left())
+        if not self.future.done():
+            raise LookupTimeout(f"lookup exceeded {self.timeout} s")
+        found, took = self.future.result()
+        if took > self.timeout:
+            raise LookupTimeout(f"lookup exceeded {self.timeout} s")
+        return ((self.row, one) for one in found or ())
+
+
+def _lookup_rows(batches: Iterator[pa.RecordBatch], lookup: Callable, column: str, keep: Sequence[str],
+                 schema: pa.Schema, capacity: int, timeout: float, ordered: bool,
+                 threads: int) -> Iterator[pa.RecordBatch]:
     pool = cf.ThreadPoolExecutor(max_workers=max(threads, capacity))
     try:
-        for pdf in batches:
-            records = pdf[list(keep)].to_dict("records")
-            values = pdf[column].tolist()
-            rows: list[dict] = []
-            pending: deque = deque()
-
-            def collect(fut: cf.Future, rec: dict) -> None:
-                try:
-                    results = fut.result(timeout=timeout)
-                except cf.TimeoutError as exc:
-                    raise LookupTimeout(f"lookup exceeded {timeout} s") from exc
-                for res in results or ():
-                    rows.append({**rec, out: res})
-
-            if ordered:
-                for rec, v in zip(records, values):
-                    if len(pending) >= capacity:
-                        collect(*pending.popleft())
-                    pending.append((pool.submit(lookup, v), rec))
-                while pending:
-                    collect(*pending.popleft())
-            else:
-                inflight: dict = {}
-                for rec, v in zip(records, values):
-                    if len(inflight) >= capacity:
-                        done, _ = cf.wait(inflight, timeout=timeout, return_when=cf.FIRST_COMPLETED)
-                        if not done:
-                            raise LookupTimeout(f"lookup exceeded {timeout} s")
-                        for fut in done:
-                            collect(fut, inflight.pop(fut))
-                    inflight[pool.submit(lookup, v)] = rec
-                for fut in cf.as_completed(list(inflight), timeout=timeout):
-                    collect(fut, inflight.pop(fut))
-            yield emit(rows)
+        for batch in batches:
+            found: list[tuple[int, object]] = []
+            calls: deque[_Call] = deque()
+
+            def collect() -> None:
+                """Take the oldest call, or whichever are done first."""
+                if ordered:
+                    found.extend(calls.popleft().results())
+                    return
+                cf.wait([c.future for c in calls], max(0, min(c.left() for c in calls)), cf.FIRST_COMPLETED)
+                for call in [c for c in calls if c.future.done() or c.left() <= 0]:
+                    calls.remove(call)
+                    found.extend(call.results())
+
+            for row, value in enumerate(batch.column(batch.schema.get_field_index(column)).to_pylist()):
+                while len(calls) >= capacity:
+                    collect()
+                calls.append(_Call(pool, lookup, value, row, timeout))
+            while calls:
+                collect()
+            rows = pa.array([row for row, _ in found], pa.int64())
+            kept = [batch.column(batch.schema.get_field_index(k)).take(rows) for k in keep]
+            yield pa.record_batch([*kept, pa.array([one for _, one in found], schema.types[-1])], schema.names)
     finally:
         pool.shutdown(wait=False, cancel_futures=True)
 
@@ -74,8 +89,7 @@ def async_lookup(df: DataFrame, lookup: Callable, column: str, out: str, out_typ
                  ordered: bool = True, threads: int = 30) -> DataFrame:
     """Add ``out`` = each result of ``lookup(row[column])``, run concurrently per task."""
     keep = list(keep) if keep is not None else list(df.columns)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join([f"`{k}` {fields[k]}" for k in keep] + [f"`{out}` {out_type}"])
-    return df.mapInPandas(
-        lambda it: _lookup_rows(it, lookup, column, out, keep, capacity, timeout, ordered, threads),
-        schema)
+    schema = StructType([df.schema[k] for k in keep]).add(out, out_type)
+    arrow = to_arrow_schema(schema)
+    return df.mapInArrow(lambda batches: _lookup_rows(
+        batches, lookup, column, keep, arrow, capacity, timeout, ordered, threads), schema)

@@ -25,16 +25,16 @@ def bulk_iterate(df: DataFrame, step: Callable[[DataFrame, int], DataFrame], rou
                  checkpoint_every: int = 50) -> DataFrame:
     """Apply ``step(df, round_no)`` for ``rounds`` rounds, each feeding the next.
 
-    With ``terminate``, the loop also stops early once ``terminate(current)`` is empty (checked
-    at each checkpoint, so an empty test costs one small job per ``checkpoint_every`` rounds).
+    With ``terminate``, the loop stops after the first round that leaves ``terminate(current)``
+    empty; each round is then checkpointed, so that the test doesn't repeat earlier ones.
     """
     current = df
     for i in range(rounds):
         current = step(current, i)
-        if (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
+        if terminate is not None or (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
             current = _cut(current)
-            if terminate is not None and terminate(current).isEmpty():
-                break
+        if terminate is not None and terminate(current).isEmpty():
+            break
     return current
 
 

@@ -74,17 +74,6 @@ def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's default parallelism when the input arrives in
-    fewer partitions than that (a few large files, one big row group), so costly per-row work
-    such as tokenizing uses every core.  Inputs that already have enough partitions, and
-    streams, are left as they are, so large inputs never pay an extra shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def sql_view(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Name a table or stream so that SQL text can query it."""
     df.createOrReplaceTempView(name)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from rillet.functions.text import repeat_expand
 from rillet.functions.timekeys import epoch_micros
@@ -139,18 +138,20 @@ def running_order_totals(orders: DataFrame) -> DataFrame:
     return out.select("order_id", "user_id", "ts", "running_amount")
 
 
+def stream_order_totals(feed: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
+    """Stream form: the totals over all orders that ``feed`` has brought so far.  Started again with
+    the same ``work`` folder, it goes on where it stopped."""
+    orders = feed.select("order_id", "user_id", "ts", "amount").dropDuplicates(["order_id"])
+    totals = run_running_totals(orders, ["user_id"], ["ts", "order_id"],
+                                F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
+                                "running_amount", _minute("ts"), f"{work}/rows", f"{work}/checkpoint", trigger)
+    return totals.select("order_id", "user_id", "ts", "running_amount")
+
+
 def running_order_totals_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                              trigger: dict | None = None) -> DataFrame:
-    """Streamed with per-buyer totals kept across micro-batches and restarts."""
-    work = work_dir or scratch_path(spark, "running_order_totals")
-    feed = stream_table(spark, base_dir, "order_events").select(
-        "order_id", "user_id", "ts", "amount").dropDuplicates(["order_id"])
-    run_running_totals(feed, ["user_id"], ["ts", "order_id"],
-                       F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint")),
-                       "running_amount", _minute("ts"), work, f"{work}/checkpoint", trigger)
-    rows = feed.schema.add("running_amount", LongType())
-    return read_batch_folders(spark, f"{work}/rows", rows).select(
-        "order_id", "user_id", "ts", "running_amount")
+    return stream_order_totals(stream_table(spark, base_dir, "order_events"),
+                               work_dir or scratch_path(spark, "running_order_totals"), trigger)
 
 
 def order_bucket_lookup(order_id: int) -> list[str]:
@@ -170,18 +171,15 @@ def enrich_and_count_job(spark: SparkSession, base_dir: str, work_dir: str | Non
                          trigger: dict | None = None, buckets: int = 64) -> DataFrame:
     """Each incoming id is looked up concurrently (20 in flight per task, 10 s timeout), then a
     running count per looked-up key rises by one per id.  There are only ten keys, so the count
-    is numbered in ``buckets`` hash buckets per key and carried across them, and per-key totals
-    are kept across micro-batches and restarts."""
+    is numbered in ``buckets`` hash buckets per key and carried across them."""
     work = work_dir or scratch_path(spark, "enrich_and_count")
     ids = rebalance(stream_table(spark, base_dir, "order_events").select("order_id"),
                     spark.sparkContext.defaultParallelism)
     looked = async_lookup(ids, order_bucket_lookup, "order_id", "key", "string", ["order_id"],
                           capacity=20, timeout=10.0, ordered=False)
     looked = looked.withColumn("_b", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
-    run_running_totals(looked, ["key"], ["_b", "order_id"], F.lit(1).cast("bigint"), "count",
-                       F.col("_b"), work, f"{work}/checkpoint", trigger)
-    rows = looked.schema.add("count", LongType())
-    return read_batch_folders(spark, f"{work}/rows", rows).select("key", "count")
+    return run_running_totals(looked, ["key"], ["_b", "order_id"], F.lit(1).cast("bigint"), "count",
+                              F.col("_b"), f"{work}/rows", f"{work}/checkpoint", trigger).select("key", "count")
 
 
 IDEMPOTENT_BATCH_SINK_SQL = "SELECT * FROM order_events"

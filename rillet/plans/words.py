@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import explode_whitespace_tokens, explode_words
-from rillet.operators.transforms import spread_if_narrow
 from rillet.session import scratch_path
 from rillet.sources.files import text_scan
 from rillet.sources.tables import read_table, stream_table
@@ -57,7 +56,7 @@ GROUP BY word
 
 def word_count(lines: DataFrame, text: str = "line") -> DataFrame:
     """``word``, ``count`` over every line of ``lines[text]``."""
-    texts = spread_if_narrow(lines.select(text))
+    texts = lines.select(text)
     return explode_words(texts, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -182,7 +181,7 @@ def token_stream_job(spark: SparkSession, base_dir: str, work_dir: str | None =
 def tumbling_word_count(lines: DataFrame, time: str = "ts", size: str = "5 seconds",
                         text: str = "line") -> DataFrame:
     """Counts per tumbling window and word (batch form)."""
-    words = explode_words(spread_if_narrow(lines.select(time, text)), text, keep=[time])
+    words = explode_words(lines.select(time, text), text, keep=[time])
     return (words.groupBy(F.window(time, size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "word", "count"))
@@ -206,7 +205,7 @@ def sliding_word_count(lines: DataFrame, time: str = "ts", size: str = "5 second
                        slide: str = "1 second", text: str = "line") -> DataFrame:
     """Case-sensitive white-space words per sliding window; each line lies in size/slide
     windows."""
-    words = explode_whitespace_tokens(spread_if_narrow(lines.select(time, text)), text, keep=[time])
+    words = explode_whitespace_tokens(lines.select(time, text), text, keep=[time])
     return (words.groupBy(F.window(time, size, slide).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

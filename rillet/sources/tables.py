@@ -20,10 +20,11 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of the same table: the file source picks up ``<name>.parquet`` and any
-    later file matching it, each once, with the schema declared from the batch table."""
+    """Streaming read of the same table, a single file or a folder of part files: the file source
+    takes each file once, also those added later, with the schema declared from the batch table."""
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    # Written as a pattern, the path may name a file; a plain path must be a folder.
+    return reader.parquet(table_path(base_dir, name)[:-1] + "[t]")

@@ -1,26 +1,22 @@
-"""Running totals that are kept across micro-batches and restarts, emitted for every row.
+"""Running totals that hold across micro-batches and restarts, one for every row.
 
 ``running_totals`` is the batch form: per key, along an order, the total so far, computed with
 bucketed scans so a hot key stays parallel.
 
-``run_running_totals`` is the streaming form.  Its state is a small table of per-key totals
-written under each batch id next to the output rows: batch k numbers its own rows with the
-batch form, adds the totals left by batch k - 1, and writes both its rows and the new totals
-under its batch id.  A replayed batch rewrites exactly the same folders, so restarts neither
-lose nor repeat counts, and no state store grows with the rows.  Within a micro-batch rows are
-taken in the given order; across micro-batches, in arrival order.
+``run_running_totals`` is the streaming form.  A row may arrive after rows that follow it in the
+order, and their totals then change.  So the stream only lands its rows, exactly once, and the totals
+are worked out over all landed rows when they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rillet.operators.scans import bucketed_running_sum, range_buckets
-from rillet.streaming.runner import run_idempotent
+from rillet.streaming.runner import land
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
@@ -33,40 +29,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return bucketed_running_sum(rows, keys, order, "_bucket", value, name).drop("_bucket")
 
 
-def _read_totals(spark: SparkSession, path: str, batch_id: int, keys: Sequence[str]) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(f"{path}/batch={batch_id - 1}")
-    except AnalysisException:
-        return None
-
-
 def run_running_totals(stream: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                        name: str, bucket: Column | None, out: str, checkpoint: str,
-                       trigger: Mapping | None = None):
-    """Stream form of ``running_totals``: rows to ``<out>/rows``, totals to ``<out>/totals``.
-    ``bucket`` as in ``running_totals`` (None: range buckets within each micro-batch)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch feeds two writes (rows and totals); keep it so upstream work such as
-        # lookups runs once.
-        batch = batch.persist()
-        local = running_totals(batch.withColumn("_v", value), keys, order, F.col("_v"), "_in_batch", bucket)
-        prev = _read_totals(spark, f"{out}/totals", batch_id, keys)
-        if prev is not None:
-            local = local.join(prev, list(keys), "left")
-            offset = F.coalesce(F.col("_total"), F.lit(0))
-        else:
-            offset = F.lit(0)
-        local.withColumn(name, offset + F.col("_in_batch")).drop("_in_batch", "_total", "_v") \
-            .write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        added = batch.groupBy(*keys).agg(F.sum(value).alias("_total"))
-        totals = added if prev is None else (
-            prev.unionByName(added).groupBy(*keys).agg(F.sum("_total").alias("_total")))
-        totals.write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
-        batch.unpersist()
-    return run_idempotent(stream, write, checkpoint, trigger)
+                       trigger: Mapping | None = None) -> DataFrame:
+    """Land the stream in ``out`` and return ``running_totals`` over all rows landed so far, in this
+    run or earlier ones with the same ``checkpoint``."""
+    return running_totals(land(stream, out, checkpoint, trigger=trigger), keys, order, value, name, bucket)
 
 
 def running_totals_per_trigger(stream: DataFrame, keys: Sequence[str], value: Column,

@@ -82,3 +82,29 @@ def test_word_count_plan_stays_in_jvm(spark):
     df = spark.createDataFrame([(x,) for x in SHORT_LINES], "line string")
     plan = word_count(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_patterns_end_at_the_end_of_the_text(spark):
+    from rillet.functions.pairs import parse_pairs
+    from rillet.functions.text import whitespace_tokens
+
+    ends = ["", "\r", "\n", "\u2028"]
+    lines = spark.createDataFrame([("(4,5)" + end,) for end in ends], "line string")
+    assert [r["ok"] for r in parse_pairs(lines).collect()] == [True, False, False, False]
+    text = spark.createDataFrame([("a \u2028",)], "t string")
+    assert text.select(whitespace_tokens("t").alias("w")).first()["w"] == ["a", "\u2028"]
+
+
+def test_utc_second_keys_differ_where_local_time_repeats(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.functions.timekeys import utc_second_key
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = spark.createDataFrame([(1793511000,), (1793514600,)], "s long")
+        keys = [r["k"] for r in seconds.select(utc_second_key(F.timestamp_seconds("s")).alias("k")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert keys == ["2026-11-01 05:30:00", "2026-11-01 06:30:00"]

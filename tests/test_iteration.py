@@ -60,3 +60,10 @@ def test_pi_estimates_are_close(spark, data_root):
     region = spark.read.parquet(f"{data_root}/sf0.001/region.parquet")
     assert abs(pi_estimate(region).first()["pi"] - 3.14159265) < 0.01
     assert abs(iterate_pi(region).first()["pi"] - 3.14159265) < 0.05
+
+
+def test_bulk_iterate_stops_after_the_round_that_ends_it(spark):
+    df = spark.createDataFrame([(0,)], "n int")
+    out = bulk_iterate(df, lambda d, i: d.select((F.col("n") + 1).alias("n")), 12,
+                       terminate=lambda d: d.where("n < 5"), checkpoint_every=7)
+    assert out.first()["n"] == 5

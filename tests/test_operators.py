@@ -181,3 +181,18 @@ def test_async_lookup_none_error_timeout(spark):
         async_lookup(df, _fails, "id", "s").collect()
     with pytest.raises(Exception):
         async_lookup(spark.range(1), _hangs, "id", "s", timeout=0.5).collect()
+
+
+def test_lookups_keep_large_numbers_and_time_each_call(spark):
+    import time
+
+    import pytest
+
+    from rillet.operators.enrich import async_lookup
+
+    rows = spark.createDataFrame([(9007199254740993, 1), (None, 2)], "big long, n long")
+    for ordered in (True, False):
+        out = async_lookup(rows, lambda n: [str(n)], "n", "found", ordered=ordered).collect()
+        assert {(r["big"], r["found"]) for r in out} == {(9007199254740993, "1"), (None, "2")}
+        with pytest.raises(Exception, match="lookup exceeded"):
+            async_lookup(rows, lambda n: time.sleep(0.8) or ["x"], "n", "found", timeout=0.4, ordered=ordered).collect()

@@ -178,8 +178,41 @@ def test_stream_running_totals_with_range_buckets(spark, data_root):
     feed = stream_table(spark, base, "order_events").select("order_id", "user_id", "ts", "amount") \
         .dropDuplicates(["order_id"])
     amount = F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))
-    run_running_totals(feed, ["user_id"], ["ts", "order_id"], amount, "running_amount", None,
-                       work, f"{work}/checkpoint")
-    got = read_batch_folders(spark, f"{work}/rows").select("order_id", "user_id", "ts", "running_amount")
+    got = run_running_totals(feed, ["user_id"], ["ts", "order_id"], amount, "running_amount", None,
+                             f"{work}/rows", f"{work}/checkpoint").select("order_id", "user_id", "ts", "running_amount")
     want = orders.running_order_totals(read_table(spark, base, "order_events"))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_streams_read_tables_of_several_files(spark, data_root):
+    base = fresh()
+    table = read_table(spark, f"{data_root}/odd", "order_events")
+    table.repartition(3).write.parquet(f"{base}/order_events.parquet")
+    want = orders.running_order_totals(table)
+    assert as_multiset(orders.running_order_totals_job(spark, base).collect()) == as_multiset(want.collect())
+
+
+def test_running_totals_include_orders_that_come_late(spark):
+    work = fresh()
+    schema = "order_id long, user_id long, ts timestamp, amount int"
+    for order in (1, 3, 2):  # the middle order is delivered last, and the job stops after each
+        (spark.createDataFrame([(order, 7, None, 5)], schema)
+         .withColumn("ts", F.timestamp_seconds(F.col("order_id"))).write.mode("append").parquet(f"{work}/feed"))
+        totals = orders.stream_order_totals(spark.readStream.schema(schema).parquet(f"{work}/feed"), f"{work}/job")
+    assert {r["order_id"]: r["running_amount"] for r in totals.collect()} == {1: 5, 2: 10, 3: 15}
+
+
+def test_elements_of_open_windows_are_joined(spark):
+    from rillet.plans.elements import late_element_drop
+
+    work, schema = fresh(), "key string, value string, ts_ms long"
+
+    def feed(name):
+        for k, second in enumerate((115, 100, 108, 20)):  # a row each; the last one's window has closed
+            (spark.createDataFrame([("a", str(second), second * 1000)], schema)
+             .coalesce(1).write.parquet(f"{work}/{name}/{k}"))
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+                .parquet(f"{work}/{name}"))
+
+    rows = late_element_drop(spark, feed("left"), feed("right"), f"{work}/job").collect()
+    assert {r["left_value"] for r in rows} == {"115", "100", "108"}

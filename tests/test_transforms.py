@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.joins import cogroup_apply
 from rillet.operators.transforms import (filter_rows, flat_map, map_partition, map_rows,
-                                         nested_project, project, rebalance, spread_if_narrow,
+                                         nested_project, project, rebalance,
                                          sql_view)
 from rillet.streaming.runner import batch_folder_writer, read_batch_folders, run_idempotent
 from rillet.streaming.state import running_totals_per_trigger
@@ -21,7 +21,6 @@ def test_row_operators(spark):
     assert [r["n"] for r in filter_rows(df, F.col("s") != "").collect()] == [1]
     assert project(df, 1, 0, names=["x", "y"]).columns == ["x", "y"]
     assert rebalance(df, 3).rdd.getNumPartitions() == 3
-    assert spread_if_narrow(df.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_nested_project_and_views(spark):
