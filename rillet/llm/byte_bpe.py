@@ -26,8 +26,8 @@ from rillet.llm.wordcodes import slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
          .replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
          .replace(r"\S", r"\P{White_Space}"))
-#: Encoded matches that a task remembers at most.
-REMEMBERED = 1 << 19
+#: Encoded matches that a task remembers, about, and texts that it decodes at once.
+REMEMBERED, DECODED = 1 << 19, 128
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,7 +136,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = dict(zip(shared.value.values(), shared.value)).__getitem__
-        for batch in batches:
+        for batch in (whole.slice(k, DECODED) for whole in batches for k in range(0, whole.num_rows, DECODED)):
             texts = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "tokens", "decoded"])
 
