@@ -56,9 +56,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = spark.createDataFrame([], _HITS)
     for items in _blocks(benchmark, edit_share):
-        shared = spark.sparkContext.broadcast((items, _pair_table(items)))
+        shared = spark.sparkContext.broadcast(items)
         found = found.unionByName(texts.mapInArrow(
-            lambda batches, shared=shared: _search(batches, *shared.value), _HITS))
+            lambda batches, shared=shared: _search(batches, shared.value), _HITS))
     best = F.min(F.struct("edits", "at")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.edits", "best.at")
 
@@ -131,12 +131,14 @@ def _pair_table(items: list[Items]) -> np.ndarray:
     (groups 64 apart share one)."""
     table = np.zeros(1 << PAIR_BITS, np.uint64)
     for k, group in enumerate(items):
-        for item in group.codes:
-            table[sequence_codes(item, 2) >> np.uint64(64 - PAIR_BITS)] |= np.uint64(1 << k % 64)
+        # One row after the other, each followed by a word of no text.
+        codes = np.append(group.codes, np.zeros((len(group.codes), 1), np.uint64), axis=1).ravel()
+        table[sequence_codes(codes, 2) >> np.uint64(64 - PAIR_BITS)] |= np.uint64(1 << k % 64)
     return table
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[Items], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], items: list[Items]) -> Iterator[pa.RecordBatch]:
+    pairs = _pair_table(items)
     for batch in (part for whole in batches for part in slices(whole, 1)):
         words = split_words(batch.column(1), lower=True)
         groups = pairs[sequence_codes(words.code, 2) >> np.uint64(64 - PAIR_BITS)]

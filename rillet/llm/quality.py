@@ -183,31 +183,28 @@ def co_train(views: list[_Rows], label: np.ndarray, aside: np.ndarray) -> Qualit
     return QualityModel(*(w.astype(np.float32) for w in weights), blend, float(best.mean()))
 
 
-def quality_column(documents: DataFrame, model: QualityModel | None) -> Column:
-    """The probability that a row's document is good, as a column of ``documents``; 0 for a null
-    text, and 1 for all others without a model."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array, *metadata: pa.Array) -> pa.Array:
-        out, at = np.zeros(len(texts)), 0
-        for part in slices(pa.record_batch([texts, *metadata], [f"c{k}" for k in range(1 + len(metadata))]), 0):
-            model, chance = shared.value, np.ones(part.num_rows)
-            if model:
-                views = (_Rows(content_features(part.column(0))),
-                         _Rows(metadata_features(*(c.to_pylist() for c in part.columns[1:]))))
-                chance = _chance(model.blend @ np.stack([
-                    *(v.score(w) for v, w in zip(views, model[:2])), np.ones(part.num_rows)]))
-            out[at:at + part.num_rows] = np.where(np.asarray(part.column(0).is_valid()), chance, 0.0)
-            at += part.num_rows
-        return pa.array(out)
-
-    return score(F.col("text").cast("string"), *_metadata(documents))
+def chance_good(texts: pa.Array, metadata: list[pa.Array], model: QualityModel | None) -> np.ndarray:
+    """The probability that each text is good; 0 for a null, and 1 for all others without a model."""
+    chance = np.ones(len(texts))
+    if model:
+        views = (_Rows(content_features(texts)), _Rows(metadata_features(*(c.to_pylist() for c in metadata))))
+        chance = _chance(model.blend @ np.stack([*(v.score(w) for v, w in zip(views, model[:2])), chance]))
+    return np.where(np.asarray(texts.is_valid()), chance, 0.0)
 
 
 def keep_good(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """The rows of good documents, with all their columns."""
-    return documents.where(quality_column(documents, model) >= (model.threshold if model else 0.5))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    names, width = documents.columns, len(documents.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, width)):
+            chance = chance_good(batch.column(width), batch.columns[width + 1:], shared.value)
+            good = pa.array(chance >= (shared.value.threshold if shared.value else 0.5))
+            yield pa.record_batch(batch.columns[:width], names).filter(good)
+
+    return (documents.select("*", F.col("text").cast("string").alias("_text"), *_metadata(documents))
+            .mapInArrow(keep, documents.schema))
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -216,5 +213,14 @@ def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame
 
     Reads ``doc_id``, ``text`` and, where there, ``source`` and ``lang``.  A null text scores 0 and is
     not accepted; without a model, all other texts are accepted with score 1."""
-    return (documents.select("doc_id", quality_column(documents, model).alias("quality_score"))
-            .withColumn("accepted", F.col("quality_score") >= (model.threshold if model else 0.5)))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
+            chance = chance_good(batch.column(1), batch.columns[2:], shared.value)
+            least = shared.value.threshold if shared.value else 0.5
+            yield pa.record_batch([batch.column(0), pa.array(chance), pa.array(chance >= least)],
+                                  ["doc_id", "quality_score", "accepted"])
+
+    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *_metadata(documents))
+            .mapInArrow(score, "doc_id long, quality_score double, accepted boolean"))
