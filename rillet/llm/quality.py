@@ -203,7 +203,9 @@ def keep_good(documents: DataFrame, model: QualityModel | None) -> DataFrame:
             good = pa.array(chance >= (shared.value.threshold if shared.value else 0.5))
             yield pa.record_batch(batch.columns[:width], names).filter(good)
 
-    return (documents.select("*", F.col("text").cast("string").alias("_text"), *_metadata(documents))
+    longest = max(names, key=len)  # names made longer than it are new
+    read = [F.col("text").cast("string"), *_metadata(documents)]
+    return (documents.select("*", *(c.alias(f"{longest}_{k}") for k, c in enumerate(read)))
             .mapInArrow(keep, documents.schema))
 
 
