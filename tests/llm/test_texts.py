@@ -14,7 +14,7 @@ from rillet.llm.decontaminate import find_leaks
 from rillet.llm.jaccard_join import jaccard_components
 from rillet.llm.language_id import predict_language, train_language_model
 from rillet.llm.personal_data import find_personal_data, redact
-from rillet.llm.quality import score_quality, train_quality_model
+from rillet.llm.quality import keep_good, score_quality, train_quality_model
 from rillet.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, source string, lang string, minimiser string, digest string, span string"
@@ -135,6 +135,9 @@ def test_quality(spark):
     got = {r["doc_id"]: r["accepted"] for r in score_quality(table, train_quality_model(table, labels)).collect()}
     assert [got[k] for k in range(200, 300)] == [k % 3 > 0 for k in range(200, 300)]
     assert got[400] is False
+    kept = keep_good(table, train_quality_model(table, labels))
+    assert kept.columns == table.columns
+    assert {r["doc_id"] for r in kept.collect()} == {k for k, good in got.items() if good}
     assert train_quality_model(table, labels.limit(0)) is None
 
 
