@@ -66,7 +66,15 @@ _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_STEP))
 _INVERSE = pow(BYTE_STEP, -1, 1 << 64)
 
 
-_KNOWN_POWERS: dict[int, np.ndarray] = {}
+class _Powers(dict):
+    """Known powers by their base.  Functions sent to tasks carry this module's globals along, so a
+    copy starts empty."""
+
+    def __reduce__(self) -> tuple:
+        return _Powers, ()
+
+
+_KNOWN_POWERS = _Powers()
 
 
 def _powers(base: int, n: int) -> np.ndarray:

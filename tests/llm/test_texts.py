@@ -5,11 +5,13 @@ All names, numbers and addresses in them are made up."""
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, jobs
+from rillet.llm import byte_bpe, jobs, wordcodes
 from rillet.llm.decontaminate import find_leaks
 from rillet.llm.jaccard_join import jaccard_components
 from rillet.llm.language_id import predict_language, train_language_model
@@ -146,3 +148,10 @@ def test_empty_tables(documents):
     assert remove_repeated_passages(none).count() == jaccard_components(none).count() == 0
     assert find_leaks(none, none.withColumn("item_id", F.col("doc_id"))).count() == find_personal_data(none).count() == 0
     assert score_quality(none, None).count() == 0
+
+
+def test_functions_for_tasks_stay_small_after_local_use():
+    wordcodes.split_words(pa.array(["one two three"]))
+    sent = cloudpickle.dumps(wordcodes.split_words)
+    assert len(sent) < 100_000
+    assert cloudpickle.loads(sent)(pa.array(["one two three"])).first.tolist() == [0, 3]
