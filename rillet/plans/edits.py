@@ -12,6 +12,7 @@ de-duplication: copies are identical, so picking by (value, time, id) gives the
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -22,6 +23,8 @@ from rillet.functions.timekeys import epoch_micros, utc_day
 from rillet.operators.aggregates import (chained_agg, distinct_rows, extreme_by, global_agg,
                                          global_apply, global_combine, group_reduce, hit_ratio_expr,
                                          multi_agg)
+from rillet.operators.iterate import bulk_iterate
+from rillet.operators.transforms import split_tags
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.dedup import drop_redeliveries
@@ -336,3 +339,53 @@ def global_apply_edits(edits: DataFrame) -> DataFrame:
 
 def global_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return global_apply_edits(_edits(spark, base_dir))
+
+
+EDIT_ROUTES_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, byte_diff, is_bot, is_minor, is_new, is_talk FROM edit_events)
+SELECT route, COUNT(*) AS edits, CAST(SUM(byte_diff) AS BIGINT) AS bytes
+FROM (SELECT 'bot' AS route, byte_diff FROM e WHERE is_bot
+      UNION ALL SELECT 'minor', byte_diff FROM e WHERE is_minor
+      UNION ALL SELECT 'new_page', byte_diff FROM e WHERE is_new
+      UNION ALL SELECT 'talk', byte_diff FROM e WHERE is_talk
+      UNION ALL SELECT 'removal', byte_diff FROM e WHERE byte_diff < 0)
+GROUP BY route
+"""
+
+
+def edit_routes(edits: DataFrame) -> DataFrame:
+    """Edits and net bytes of each review route.  An edit takes every route whose rule it meets,
+    or none; all routes are counted in one pass over the feed."""
+    d = distinct_edits(edits, ["byte_diff", "is_bot", "is_minor", "is_new", "is_talk"])
+    tagged = split_tags(d, {"bot": F.col("is_bot"), "minor": F.col("is_minor"), "new_page": F.col("is_new"),
+                            "talk": F.col("is_talk"), "removal": F.col("byte_diff") < 0})
+    return (tagged.select("byte_diff", F.explode("routes").alias("route")).groupBy("route")
+            .agg(F.count(F.lit(1)).alias("edits"), F.sum(F.col("byte_diff").cast("bigint")).alias("bytes")))
+
+
+def edit_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return edit_routes(_edits(spark, base_dir))
+
+
+def collaboration_core(edits: DataFrame, least: int = 3) -> DataFrame:
+    """The densely edited part of the wiki: users who edited at least ``least`` titles, and titles
+    edited by at least ``least`` users, counting only users and titles that stay themselves.
+
+    Dropping a user may leave a title with too few, and the other way round, so both are dropped in
+    rounds until all that remain have enough.  Returns each remaining (``user``, ``title``) pair with
+    ``titles`` of the user and ``users`` of the title.  Edits without a user or title don't count."""
+    enough = (F.col("titles") >= least) & (F.col("users") >= least)
+
+    def drop_weak(pairs: DataFrame, _: int) -> DataFrame:
+        kept = pairs.where(enough).select("user", "title")
+        return (kept.join(kept.groupBy("user").agg(F.count("title").alias("titles")), "user")
+                .join(kept.groupBy("title").agg(F.count("user").alias("users")), "title")
+                .select("user", "title", "titles", "users"))
+
+    pairs = (edits.select("user", "title").dropna().distinct()
+             .withColumns({"titles": F.lit(least), "users": F.lit(least)}))
+    return bulk_iterate(pairs, drop_weak, sys.maxsize, terminate=lambda left: left.where(~enough))
+
+
+def collaboration_core_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return collaboration_core(_edits(spark, base_dir))

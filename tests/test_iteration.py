@@ -1,8 +1,12 @@
 """Feedback and bulk iteration against known step counts and a brute-force loop."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from rillet.operators.iterate import bulk_iterate, feedback_iterate
+from rillet.plans.edits import collaboration_core
 from rillet.plans.estimates import iterate_pi, pi_estimate
 from rillet.plans.pairs import fibonacci_steps
 
@@ -67,3 +71,27 @@ def test_bulk_iterate_stops_after_the_round_that_ends_it(spark):
     out = bulk_iterate(df, lambda d, i: d.select((F.col("n") + 1).alias("n")), 12,
                        terminate=lambda d: d.where("n < 5"), checkpoint_every=7)
     assert out.first()["n"] == 5
+
+
+def brute_core(pairs, least):
+    while True:
+        users = Counter(u for u, _ in pairs)
+        titles = Counter(t for _, t in pairs)
+        kept = {(u, t) for u, t in pairs if users[u] >= least and titles[t] >= least}
+        if kept == pairs:
+            return {(u, t, users[u], titles[t]) for u, t in pairs}
+        pairs = kept
+
+
+def test_collaboration_core_matches_brute_force(spark):
+    draw = random.Random(3)
+    rows = [(f"u{int(draw.triangular(0, 40, 0))}", f"t{int(draw.triangular(0, 40, 0))}") for _ in range(260)]
+    # A chain, in which every round drops only the ends.
+    rows += [pair for k in range(6) for pair in ((f"c{k}", f"d{k}"), (f"c{k}", f"d{k + 1}"))]
+    rows += [rows[0], (None, "t1"), ("u1", None)]
+    edits = spark.createDataFrame(rows, "user string, title string")
+    for least in (2, 4):
+        got = [tuple(r) for r in collaboration_core(edits, least).collect()]
+        want = brute_core({r for r in rows if None not in r}, least)
+        assert len(got) == len(want) > 0 and set(got) == want
+    assert collaboration_core(edits.limit(0)).isEmpty()
