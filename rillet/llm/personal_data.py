@@ -1,10 +1,12 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Strict rules find what is certain.  Beyond them, a generator proposes every run of digit groups, and
-boosted trees judge it by its format and context.  They learn from the texts themselves: numbers
-with a leading ``+`` and enough digits are known phone numbers, other runs are not, and the trees
-never see the plus sign, so they recognise numbers written the same way without one.  Everything is
-a column expression, the trained trees too: Spark runs no Python code on the rows.
+Strict rules find what is certain, but read neighbouring numbers as one and then lose them all.
+Beyond them, a generator proposes every digit group and every short run of neighbouring groups, and
+boosted trees judge these by their format and context; of those that overlap, the best is kept.  The
+trees learn from the texts themselves: what the strict rules find are known numbers, other proposals
+are not, and the trees never see a plus sign, so they recognise phone numbers written the same way
+without one.  Everything is a column expression, the trained trees too: Spark runs no Python code on
+the rows.
 """
 
 from __future__ import annotations
@@ -24,7 +26,14 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PROPOSED = r"\(?[0-9][\x20().0-9-]{5,28}[0-9]"
+#: Neighbouring digit groups, from nine characters on, and one group with what is before it.
+RUN = r"\+?\(?[0-9](?=[\x20().0-9-]{8})[0-9]*+(?:[\x20().-]{1,4}[0-9]++)*+"
+PART = r"[^0-9]*+[0-9]++"
+#: A phone number of 15 digits in pairs has eight groups.
+MOST_GROUPS = 8
+#: The usual ways to write a card number.
+CARD_FORM = (r"^(?:[0-9]+|(?:[0-9]{4}[\x20-]){3}[0-9]{1,4}(?:[\x20-][0-9]{1,3})?"
+             r"|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})$")
 CONTEXT = r"(?i)\b(?:tel|phone|call|fax|mobile|cell|sms|whatsapp|contact)\b"
 #: Spans added in one step of a scan: steps keep the work on a text with very many matches linear.
 STEP = 256
@@ -108,6 +117,40 @@ def _strict(text: Column, kind: str) -> Column:
     return F.when(text.contains(_HINT[kind]), spans) if kind in _HINT else spans
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def _proposals(text: Column, base: Column) -> Column:
+    """Proposed numbers, an array for each run of neighbouring digit groups: ``start``, ``end``,
+    ``match`` (without a plus sign), ``plus``, ``before``, ``after``, ``card`` (whether it meets the
+    rule for cards) and ``near`` (the spans of ``base`` that touch the run)."""
+    def of_run(run: Column) -> Column:
+        near = F.filter(base, lambda b: _overlap(b, run))
+        return _let(F.struct(find_matches(run["match"], PART).alias("parts"), near.alias("near")),
+                    lambda r: F.flatten(F.transform(r["parts"], lambda part, k: from_part(run, r, part, k))))
+
+    def from_part(run: Column, r: Column, part: Column, k: Column) -> Column:
+        def joined(n: int) -> Column:
+            return F.concat(*(F.get(r["parts"], k + j)["match"] for j in range(n)))
+
+        def proposal(given: Column) -> Column:
+            match = F.regexp_replace(given["joined"], r"^[^0-9]*?(?=\+?\(?[0-9])", "")
+            end = run["start"] + part["start"] + F.length(given["joined"])
+            return _let(match, lambda m: F.struct(
+                (end - F.length(m)).alias("start"), end.alias("end"), F.ltrim(m, F.lit("+")).alias("match"),
+                m.startswith("+").alias("plus"),
+                F.when(k == 0, run["before"]).otherwise(F.concat(run["before"], F.lit(" "))).alias("before"),
+                F.when(k + given["n"] == F.size(r["parts"]), run["after"]).otherwise(" ").alias("after"),
+                (m.rlike(f"^{PATTERNS['card']}$") & _valid("card", m)).alias("card"), r["near"].alias("near")))
+
+        tried = F.array(*(F.struct(F.lit(n).alias("n"), joined(n).alias("joined")) for n in range(1, MOST_GROUPS + 1)))
+        return F.transform(F.filter(tried, lambda g: F.length(_digits(g["joined"])).between(9, 19)), proposal)
+
+    runs = F.filter(find_matches(text, RUN), lambda run: F.length(_digits(run["match"])) >= 9)
+    return F.transform(runs, lambda run: F.filter(of_run(run), lambda s: s["card"] | _valid("phone", s["match"])))
+
+
 def _features(span: Column) -> dict[str, Column]:
     """Format and context of a proposed number; nothing tells of a plus sign."""
     match = span["match"]
@@ -115,7 +158,7 @@ def _features(span: Column) -> dict[str, Column]:
     return {
         "digits": F.length(_digits(match)).cast("double"), "length": F.length(match).cast("double"),
         "groups": F.size(F.split(match, "[^0-9]+")).cast("double"), "dots": count("."), "dashes": count("-"),
-        "spaces": count(" "), "brackets": count("("),
+        "spaces": count(" "), "brackets": count("("), "card": span["card"].cast("double"),
         "last_group": F.length(F.regexp_extract(match, "[0-9]+$", 0)).cast("double"),
         "named": span["before"].rlike(CONTEXT).cast("double"),
         "inside": (span["before"].rlike(r"[\p{L}0-9_]$") | span["after"].rlike(r"[\p{L}0-9_]")).cast("double"),
@@ -124,34 +167,40 @@ def _features(span: Column) -> dict[str, Column]:
 
 class NumberJudge(NamedTuple):
     """Trees as nested (feature, threshold, low branch, high branch) or leaf values, and the least
-    score at which a proposal counts as a phone number."""
+    score at which a proposal counts as a card or phone number."""
 
     trees: list
     least: float
 
     def score(self, span: Column) -> Column:
-        features = list(_features(span).values())
-
-        def value(node) -> Column:
+        def value(node, features: Column) -> Column:
             if isinstance(node, float):
                 return F.lit(node)
             feature, threshold, low, high = node
-            return F.when(features[feature] <= threshold, value(low)).otherwise(value(high))
+            return F.when(F.get(features, F.lit(feature)) <= threshold, value(low, features)).otherwise(value(high, features))
 
-        return sum((value(tree) for tree in self.trees), F.lit(0.0))
+        return _let(F.array(*_features(span).values()),
+                    lambda features: sum((value(tree, features) for tree in self.trees), F.lit(0.0)))
 
 
 def train_number_judge(documents: DataFrame, most_rows: int = 20_000) -> NumberJudge | None:
     """Fit the trees on about ``most_rows`` texts, drawn by a hash, and set the score from which at
-    least ``PRECISION`` of the proposals in a part kept aside are phone numbers.  Returns None
-    where the texts hold no phone numbers or nothing else, or no score is precise enough."""
+    least ``PRECISION`` of the proposals in a part kept aside are known numbers.  Proposals that may be
+    numbers though the strict rules lose them teach nothing.  Returns None where the texts hold no
+    known numbers or nothing else, or no score is precise enough."""
     texts = documents.select(F.col("text").cast("string")).where("text is not null")
     share = most_rows / max(1, texts.count())
     spans = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-             .select(F.explode(find_matches(F.col("text"), PROPOSED)).alias("span")))
-    phone = F.col("span.before").endswith("+") & _valid("phone", F.col("span.match"))
-    known = spans.select("span", phone.cast("double").alias("label"), (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("aside"),
-                         *(c.alias(n) for n, c in _features(F.col("span")).items())).persist()
+             .select("text", _base(F.col("text")).alias("base"))
+             .select(F.explode(F.flatten(_proposals(F.col("text"), F.col("base")))).alias("span")))
+    span = F.col("span")
+    number = F.exists(span["near"], lambda b: (b["start"] == span["start"]) & (b["end"] == span["end"]) & b["kind"].isin("card", "phone"))
+    # A known number without its first groups may be one too, such as a phone number without its country code.
+    doubtful = F.exists(span["near"], lambda b: (b["end"] == span["end"]) & (b["start"] < span["start"])) | (
+        _certain(span) & ~F.exists(span["near"], lambda b: _overlap(b, span)))
+    known = spans.where(number | ~doubtful).select(
+        "span", number.cast("double").alias("label"), (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("aside"),
+        *(c.alias(n) for n, c in _features(span).items())).persist()
     try:
         seen = {(r["aside"], r["label"]) for r in known.select("aside", "label").distinct().collect()}
         if len(seen) < 4:
@@ -181,46 +230,86 @@ def _tree(node, weight: float):
     return split.featureIndex(), split.threshold(), _tree(node.leftChild(), weight), _tree(node.rightChild(), weight)
 
 
-def find_personal_data(documents: DataFrame, judge: NumberJudge | None = None) -> DataFrame:
-    """All personal data of every whole text, a row for each input row.
+def _base(text: Column) -> Column:
+    """What the strict rules find, ordered by start and kind."""
+    return F.sort_array(F.concat(*(F.transform(F.coalesce(_strict(text, kind), F.array()), lambda s: _named(s, F.lit(kind)))
+                                   for kind in PATTERNS)))
 
-    Reads ``doc_id`` and ``text`` and ignores other columns.  Returns ``doc_id``, ``base`` (what the
-    strict rules find) and ``spans`` (those and the judge's phone numbers outside them): arrays of
-    ``start``, ``kind_order``, ``end`` and ``kind``, ordered by start and kind, in characters with an
-    exclusive end.  A null text is empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kinds = list(PATTERNS)
 
-    def named(spans: Column, kind: str) -> Column:
-        return F.transform(F.coalesce(spans, F.array()), lambda s: F.struct(
-            s["start"].alias("start"), F.lit(kinds.index(kind)).alias("kind_order"), s["end"].alias("end"),
-            F.lit(kind).alias("kind")))
+def _named(span: Column, kind: Column) -> Column:
+    order = F.array_position(F.array(*map(F.lit, PATTERNS)), kind).cast("int") - 1
+    return F.struct(span["start"].alias("start"), order.alias("kind_order"), span["end"].alias("end"), kind.alias("kind"))
 
-    found = documents.select("doc_id", text.alias("text")).select("doc_id", F.sort_array(F.concat(
-        *(named(_strict(F.col("text"), kind), kind) for kind in kinds))).alias("base"),
-        *([F.filter(find_matches(F.col("text"), PROPOSED), lambda s: judge.score(s) >= judge.least).alias("more")]
-          if judge else []))
-    if not judge:
-        return found.withColumn("spans", F.col("base"))
-    more = F.filter("more", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.select("doc_id", "base", F.sort_array(F.concat("base", named(more, "phone"))).alias("spans"))
 
+def _certain(span: Column) -> Column:
+    """Whether a proposal needs no judge: it meets a strict rule by itself."""
+    return (span["card"] & span["match"].rlike(CARD_FORM)) | (span["plus"] & _valid("phone", span["match"]))
 
-def redact(text: Column, judge: NumberJudge | None = None) -> Column:
-    """The text with each piece of personal data replaced by its kind, such as ``[email]``."""
-    for kind, pattern in PATTERNS.items():
-        text = _replaced(text, pattern, kind, _rule(kind))
-    return _replaced(text, PROPOSED, "phone", lambda s: judge.score(s) >= judge.least) if judge else text
 
+def _more(text: Column, base: Column, judge: NumberJudge | None) -> Column:
+    """Numbers outside the strict spans: of the proposals, those without overlap that cover the most
+    digits, and of equal choices the one with the best scores."""
+    def weighed(span: Column) -> Column:
+        phone = span["plus"] & _valid("phone", span["match"])
+        return F.struct(span["end"].alias("end"), span["start"].alias("start"), _certain(span).alias("certain"),
+                        F.when(span["card"] & ~phone, "card").otherwise("phone").alias("kind"),
+                        (judge.score(span) if judge else F.lit(0.0)).alias("score"),
+                        F.length(_digits(span["match"])).alias("digits"))
+
+    def add(done: Column, s: Column) -> Column:
+        # The best choice up to each end; a proposal can follow one that ends at most MOST_GROUPS groups back.
+        before = F.element_at(F.filter(done, lambda d: d["end"] <= s["start"]), -1)
+        return _let(before, lambda b: _let(b["weight"] + 100 * s["digits"] + s["score"], lambda weight: F.when(
+            weight <= F.element_at(done, -1)["weight"], done).otherwise(F.concat(
+                F.slice(done, F.greatest(F.lit(1), F.size(done) - MOST_GROUPS ** 2), F.lit(MOST_GROUPS ** 2 + 1)),
+                F.array(F.struct(s["end"].alias("end"), weight.alias("weight"), F.concat(
+                    b["kept"], F.array(_named(s, s["kind"]))).alias("kept")))))))
+
+    def best(run: Column) -> Column:
+        free = F.filter(run, lambda s: ~F.exists(s["near"], lambda b: _overlap(b, s)))
+        wanted = F.filter(F.transform(free, weighed), lambda s: s["certain"] | (
+            s["score"] >= judge.least if judge else F.lit(False)))
+        begun = F.from_json(F.lit('[{"end":0,"weight":0.0,"kept":[]}]'), "array<struct<end:int,weight:double,"
+                            "kept:array<struct<start:int,kind_order:int,end:int,kind:string>>>>")
+        return F.element_at(F.aggregate(F.sort_array(wanted), begun, add), -1)["kept"]
 
-def _replaced(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column]) -> Column:
-    def rebuilt(cut: Column) -> Column:
-        def part(gap: Column, k: Column) -> Column:
-            match = F.get(cut["found"], k)
-            span = F.struct(match.alias("match"), F.right(gap, F.lit(24)).alias("before"),
-                            F.left(F.get(cut["gaps"], k + 1), F.lit(1)).alias("after"))
-            return F.concat(gap, F.when(match.isNull(), "").when(_let(span, wanted), f"[{kind}]").otherwise(match))
+    return F.flatten(F.transform(_proposals(text, base), best))
 
-        return F.array_join(F.transform(cut["gaps"], part), "")
 
-    return _let(text, lambda given: _let(_cut(given, pattern), rebuilt))
+def find_personal_data(documents: DataFrame, judge: NumberJudge | None = None) -> DataFrame:
+    """All personal data of every whole text, a row for each input row.
+
+    Reads ``doc_id`` and ``text`` and ignores other columns.  Returns ``doc_id``, ``base`` (what the
+    strict rules find) and ``spans`` (those and the card and phone numbers outside them): arrays of
+    ``start``, ``kind_order``, ``end`` and ``kind``, ordered by start and kind, in characters with an
+    exclusive end.  A null text is empty.  Without a judge, only numbers that meet a strict rule by
+    themselves are added."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    found = documents.select("doc_id", text.alias("text")).select("doc_id", "text", _base(F.col("text")).alias("base"))
+    return found.select("doc_id", "base", F.sort_array(F.concat(
+        "base", _more(F.col("text"), F.col("base"), judge))).alias("spans"))
+
+
+def redact(text: Column, judge: NumberJudge | None = None) -> Column:
+    """The text with each piece of personal data replaced by its kind, such as ``[email]``: the spans
+    of ``find_personal_data``, those that overlap as one, named after the longest."""
+    def merge(done: Column, s: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = s["end"] - s["start"] > last["length"]
+        return F.when(s["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
+            last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"),
+            F.when(longer, s["kind"]).otherwise(last["kind"]).alias("kind"),
+            F.greatest(last["length"], s["end"] - s["start"]).alias("length"))))).otherwise(F.concat(done, F.array(F.struct(
+                s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+                (s["end"] - s["start"]).alias("length")))))
+
+    def replaced(given: Column, spans: Column) -> Column:
+        # The first entry is empty and stands for the start of the text.
+        begun = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"), F.lit(0).alias("length")))
+        return _let(F.aggregate(spans, begun, merge), lambda merged: F.array_join(F.transform(merged, lambda s, k: F.concat(
+            F.when(k == 0, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))),
+            F.substring(given, s["end"] + 1, F.coalesce(F.get(merged, k + 1)["start"], F.length(given)) - s["end"]))), ""))
+
+    return _let(text, lambda given: _let(_base(given), lambda base: _let(
+        F.concat(base, _more(given, base, judge)), lambda spans: F.when(F.size(spans) == 0, given).otherwise(
+            replaced(given, F.sort_array(spans))))))

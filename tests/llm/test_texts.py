@@ -108,6 +108,21 @@ def test_personal_data(spark):
     assert hidden.startswith("é [email][email] [ip].[ip] 999.1.1.1 [phone], ")
 
 
+def test_neighbouring_numbers_are_all_found(spark):
+    # Made-up addresses and numbers.
+    card, phone = "4111111111111111", "+1 (826) 555-4081"
+    texts = {1: f"é {card} {card} x", 2: f"{phone} 190.137.223.204", 3: f"1234567812345678 {card}, {card}",
+             4: f"{phone} 4111 1111 1111 1111", 5: "1234567812345678 1234567812345678"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["spans"]]
+             for r in find_personal_data(table).collect()}
+    assert found == {1: [("card", card)] * 2, 2: [("phone", phone), ("ip", "190.137.223.204")], 3: [("card", card)] * 2,
+                     4: [("phone", phone), ("card", "4111 1111 1111 1111")], 5: []}
+    hidden = {r["doc_id"]: r["t"] for r in table.select("doc_id", redact(F.col("text")).alias("t")).collect()}
+    assert hidden == {1: "é [card] [card] x", 2: "[phone] [ip]", 3: "1234567812345678 [card], [card]",
+                      4: "[phone] [card]", 5: texts[5]}
+
+
 def test_leaks(spark):
     draw = random.Random(4)
     items = [[f"i{draw.randrange(500)}" for _ in range(draw.randint(12, 50))] for _ in range(30)]
