@@ -77,14 +77,14 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Take formatted texts apart again: ``conv_id``, ``turns`` (array of ``role`` and ``text``) and
-    ``learned``, all text under the loss mask, and ``formatted_chars``."""
+    """Take formatted texts apart again: ``conv_id``, ``in_order`` as given, ``turns`` (array of
+    ``role`` and ``text``), ``learned``, all text under the loss mask, and ``formatted_chars``."""
     t = template
     parts = F.split("formatted", _quoted(t.opening))
     turns = F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.split(
         part, f"{_quoted(t.middle)}|{_quoted(t.closing)}"))
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"]), "")
     return formatted.select(
-        "conv_id", F.transform(turns, lambda p: F.struct(t.unescape(p[0]).alias("role"),
+        "conv_id", "in_order", F.transform(turns, lambda p: F.struct(t.unescape(p[0]).alias("role"),
                                                          t.unescape(p[1]).alias("text"))).alias("turns"),
         t.unescape(learned).alias("learned"), F.char_length("formatted").cast("long").alias("formatted_chars"))

@@ -30,13 +30,14 @@ def passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chats(conversations: DataFrame) -> DataFrame:
-    """Format conversations and read them back: digests of all turns and of the learned text."""
+    """Format conversations and read them back: digests of all turns and of the learned text, and
+    whether the roles follow each other as the template allows."""
     formatted = chat_format.format_chats(conversations)
     back = chat_format.read_chats(formatted)
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), _sha256(said).alias("turns_sha256"),
                        F.char_length("learned").cast("long").alias("loss_chars"),
-                       _sha256(F.col("learned")).alias("loss_sha256"), "formatted_chars")
+                       _sha256(F.col("learned")).alias("loss_sha256"), "formatted_chars", "in_order")
 
 
 def tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:

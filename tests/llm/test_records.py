@@ -4,8 +4,10 @@ import base64
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rillet.llm.chat_format import format_chats, read_chats
+from rillet.llm.jobs import chats
 from rillet.llm.vector_dedup import link_vectors
 from rillet.llm.warc import archive_pages, archived_pages, read_archive
 from rillet.session import scratch_path
@@ -25,6 +27,13 @@ def test_chats_come_back_whole(spark):
     assert {r["conv_id"]: r["in_order"] for r in formatted.collect()}[9] is False
 
 
+def test_chats_report_turns_out_of_order(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "assistant", "a"), (3, 0, "user", "a"), (3, 1, "user", "b")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r["conv_id"]: r["in_order"] for r in chats(table).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 16))
