@@ -123,6 +123,12 @@ def test_neighbouring_numbers_are_all_found(spark):
                       4: "[phone] [card]", 5: texts[5]}
 
 
+def test_overlapping_spans_are_hidden_as_one(spark):
+    # A made-up phone number that holds four groups like an IP address.
+    table = spark.createDataFrame([("at +33 1.23.45.67.89, a@b.c",)], "text string")
+    assert table.select(redact(F.col("text")).alias("t")).first()["t"] == "at [phone], [email]"
+
+
 def test_leaks(spark):
     draw = random.Random(4)
     items = [[f"i{draw.randrange(500)}" for _ in range(draw.randint(12, 50))] for _ in range(30)]
