@@ -87,10 +87,11 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all pages to WARC archives in the shared folder and list the records read back."""
+    """Write all pages to WARC archives in the shared folder and list the records read back,
+    with length and digest of the content that is stored."""
     path = scratch_path(spark, "warc")
     warc.archive_pages(read_table(spark, base_dir, "pages"), path)
-    return warc.archived_pages(warc.read_archive(spark, path, payload=False))
+    return warc.archived_pages(warc.read_archive(spark, path))
 
 
 def _sha256(text: Column) -> Column:

@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, IsNotNull, StringStartsWith, WriterCommitMessage)
 from pyspark.sql.types import StructType
@@ -208,16 +208,21 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     first = (known.where(F.col("size") >= least_bytes).groupBy("digest")
              .agg(F.min("page_id").alias("first_id")))
     again = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    base32 = F.udf(lambda digest: "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(), useArrow=True)
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (known.join(first, "digest", "left").select(
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         page_urn(F.col("page_id")).alias("record_id"), F.col("url").alias("target_uri"), F.lit(now).alias("date"),
-        F.when(again, page_urn(F.col("first_id"))).alias("refers_to"), base32("digest").alias("payload_digest"),
+        F.when(again, page_urn(F.col("first_id"))).alias("refers_to"), _payload_digest(F.col("digest")).alias("payload_digest"),
         F.col("size").cast("string").alias("payload_bytes"), F.when(~again, F.col("payload")).alias("payload"))
      .write.format("warc").mode("append").save(path))
 
 
+def _payload_digest(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 as archives write it."""
+    base32 = F.udf(lambda digest: digest and "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(), useArrow=True)
+    return base32(sha1)
+
+
 def page_urn(page_id):
     """The record id of a page."""
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
@@ -230,9 +235,11 @@ def read_archive(spark: SparkSession, path: str, payload: bool = True) -> DataFr
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """Page numbers and content facts from the headers of records."""
+    """Page numbers and content facts of records.  Length and digest are worked out from the payload;
+    records read without one, such as revisits, have those of their headers."""
     number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(
-        number("record_id").alias("page_id"), F.col("payload_bytes").cast("long"),
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+        number("record_id").alias("page_id"), F.coalesce(
+            F.octet_length("payload"), F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.regexp_replace(F.coalesce(_payload_digest(F.sha1("payload")), "payload_digest"), "^sha1:", "").alias("payload_digest"), "record_type",
         number("refers_to").alias("refers_to"))

@@ -70,6 +70,9 @@ def test_archives_come_back(spark):
         assert (got[k]["record_type"], got[k]["refers_to"]) == (("response", None) if first == k else ("revisit", first))
     kept = records.where("record_type = 'response'").select("payload").collect()
     assert sorted(bytes(r["payload"]).decode() for r in kept) == ["", "<p>é</p>", html[5]]
+    # Content damaged on purpose: the headers still tell of the old one.
+    damaged = archived_pages(records.where("record_id = '<urn:page:5>'").withColumn("payload", F.lit(b"lost"))).first()
+    assert (damaged["payload_bytes"], damaged["payload_digest"]) == (4, base64.b32encode(hashlib.sha1(b"lost").digest()).decode())
     assert read_archive(spark, path, payload=False).where("record_type = 'revisit'").count() == 3
     archive_pages(pages.limit(0), f"{path}-empty")
     assert read_archive(spark, f"{path}-empty").count() == 0
