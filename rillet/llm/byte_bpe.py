@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
@@ -41,6 +42,22 @@ def default_vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Pieces:
+    """The bytes of each id, joined for whole columns at once."""
+
+    def __init__(self, pieces: dict[int, bytes]) -> None:
+        self.table = pa.array([pieces.get(k, b"") for k in range(max(pieces, default=-1) + 1)], pa.large_binary())
+
+    def join(self, ids: pa.ListArray) -> pa.Array:
+        """One binary value for each list of ids.  The values of a column of pieces lie one after the
+        other in memory, so a row's bytes are those between the places where its list begins and ends."""
+        taken = self.table.take(ids.flatten())
+        places = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset:taken.offset + len(taken) + 1]
+        borders = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [
+            None, pa.py_buffer(places[borders]), taken.buffers()[2]]).cast(pa.binary())
+
+
 _CHARACTER = np.arange(0x100, 0x200, dtype=np.uint16)
 
 
@@ -135,9 +152,10 @@ def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = dict(zip(shared.value.values(), shared.value)).__getitem__
-        for batch in (whole.slice(k, DECODED) for whole in batches for k in range(0, whole.num_rows, DECODED)):
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "tokens", "decoded"])
+        pieces = Pieces({rank: token for token, rank in shared.value.items()})
+        for batch in batches:
+            for k in range(0, batch.num_rows, DECODED):
+                part = batch.slice(k, DECODED)
+                yield pa.record_batch([*part.columns, pieces.join(part.column(1))], ["doc_id", "tokens", "decoded"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(decode, "doc_id long, tokens array<int>, decoded binary")
