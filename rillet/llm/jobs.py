@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rillet.llm import (byte_bpe, chat_format, decontaminate, jaccard_join, language_id, personal_data, quality,
-                        substring_dedup, vector_dedup, warc)
+                        substring_dedup, vector_dedup, warc, word_bpe)
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,6 +50,21 @@ def tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document with a BPE over lower-case words and decode it again."""
+    path = byte_bpe.default_vocabulary(WORD_TOKENIZER)
+    decoded = word_bpe.decode_words(word_bpe.encode_words(read_table(spark, base_dir, "documents"), path), path)
+
+    def four_bytes(token: Column) -> Column:
+        """An id in hex digits, its lowest byte first."""
+        return F.lpad(F.hex(sum((F.shiftright(token, 8 * k).bitwiseAND(255).cast("long") * 256 ** (3 - k)
+                                 for k in range(4)), F.lit(0))), 8, "0")
+
+    ids = F.unhex(F.array_join(F.transform("tokens", four_bytes), ""))
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
 def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.jaccard_components(read_table(spark, base_dir, "documents"))
