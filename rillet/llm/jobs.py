@@ -7,12 +7,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rillet.llm import (byte_bpe, chat_format, decontaminate, jaccard_join, language_id, personal_data, quality,
-                        substring_dedup, vector_dedup, warc, word_bpe)
+                        substring_dedup, token_alignment, vector_dedup, warc, word_bpe)
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_RANKS, ALIGNED_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,6 +66,16 @@ def word_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def aligned_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how usual its links are."""
+    aligned = token_alignment.align_tokens(
+        read_table(spark, base_dir, "documents"), *map(byte_bpe.default_vocabulary, (ALIGNED_RANKS, ALIGNED_MODEL)))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(_sha256(F.col("groups"))).alias("groups_sha256")
+    rated = token_alignment.rate_links(aligned.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", digest, "pairs", "times"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def near_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.jaccard_components(read_table(spark, base_dir, "documents"))

@@ -4,11 +4,14 @@ import hashlib
 import os
 import random
 import struct
+from collections import Counter
 
+import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
-from rillet.llm import jobs, word_bpe
+from rillet.llm import jobs, token_alignment, word_bpe
 from rillet.llm.byte_bpe import default_vocabulary
 
 
@@ -62,3 +65,61 @@ def test_digests_of_word_tokens(spark, data_root):
         said = plain.decode(ids, skip_special_tokens=False)
         assert tuple(row)[1:] == (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(),
                                   hashlib.sha256(said.encode()).hexdigest())
+
+
+def _both_ways():
+    """Tokens with the bytes that each covers, by the libraries' plain interfaces."""
+    one = Tokenizer.from_file(default_vocabulary("byte_bpe_50k.json"))
+    one.encode_special_tokens = True
+    two = sentencepiece.SentencePieceProcessor(model_file=default_vocabulary(jobs.ALIGNED_MODEL))
+    byte = word_bpe.byte_characters()
+
+    def cover(text):
+        ids = one.encode(f" {text}", add_special_tokens=False).ids if text else []
+        first = [(k, bytes(byte[c] for c in one.id_to_token(k))) for k in ids]
+        second = [(k, bytes([int(two.id_to_piece(k)[3:5], 16)]) if two.is_byte(k) else two.id_to_piece(k).replace("▁", " ").encode())
+                  for k in two.encode(text)] if text else []
+        same = b"".join(t for _, t in first) == b"".join(t for _, t in second) == f" {text}".encode()
+        return (first, second) if same else ([], [])
+
+    return cover
+
+
+def _spans(tokens):
+    ends = np.cumsum([len(t) for _, t in tokens]).tolist()
+    return [(k, end - len(t), end) for (k, t), end in zip(tokens, ends)]
+
+
+def test_alignment_against_all_pairs_of_tokens(documents, texts):
+    short = {k: t for k, t in enumerate(texts) if len(t or "") < 3_000}
+    cover = _both_ways()
+    want, links = {}, {}
+    for k, text in short.items():
+        first, second = (_spans(tokens) for tokens in cover(text or ""))
+        links[k] = [(a, b) for a, i, j in first for b, m, n in second if i < n and m < j]
+        cuts = sorted({j for _, _, j in first} & {n for _, _, n in second})
+        groups = [";".join("|".join(",".join(str(t) for t, _, end in side if low < end <= high) for side in (first, second))
+                           for low, high in zip([0, *cuts], cuts))]
+        want[k] = (len(first), len(second), len(cuts), len(links[k]), *groups)
+    count = Counter(pair for found in links.values() for pair in found)
+    highest = {}
+    for (_, b), n in count.items():
+        highest[b] = max(highest.get(b, 0), n)
+    paths = [default_vocabulary(name) for name in (jobs.ALIGNED_RANKS, jobs.ALIGNED_MODEL)]
+    aligned = token_alignment.align_tokens(documents.where("doc_id is not null and coalesce(length(text), 0) < 3000"), *paths)
+    for row in token_alignment.rate_links(aligned).collect():
+        mine = links[row["doc_id"]]
+        assert tuple(row)[1:6] == want[row["doc_id"]]
+        assert row["n_best"] == sum(count[pair] == highest[pair[1]] for pair in mine)
+        assert row["count_sum"] == sum(count[pair] for pair in mine)
+    assert token_alignment.rate_links(token_alignment.align_tokens(documents.limit(0), *paths)).count() == 0
+
+
+def test_long_texts_are_walked_in_stretches(documents, texts):
+    paths = [default_vocabulary(name) for name in (jobs.ALIGNED_RANKS, jobs.ALIGNED_MODEL)]
+    cover = _both_ways()
+    for row in token_alignment.align_tokens(documents.where("length(text) > 3000"), *paths).collect():
+        first, second = cover(texts[row["doc_id"]])
+        cuts = {end for _, _, end in _spans(first)} & {end for _, _, end in _spans(second)}
+        assert (row["n_first"], row["n_second"], row["n_groups"]) == (len(first), len(second), len(cuts))
+        assert row["n_links"] == len(first) + len(second) - len(cuts)
