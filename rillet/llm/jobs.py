@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rillet.llm import (byte_bpe, chat_format, decontaminate, jaccard_join, language_id, personal_data, quality,
-                        substring_dedup, token_alignment, vector_dedup, warc, word_bpe)
+                        substring_dedup, token_alignment, vector_dedup, warc, whitening, word_bpe)
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
@@ -86,6 +86,11 @@ def near_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_dedup.link_vectors(read_table(spark, base_dir, "embeddings"))
 
 
+def white_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the eight directions in which all vectors vary most."""
+    return whitening.whiten(whitening.fit_whitening(read_table(spark, base_dir, "embeddings")))
+
+
 def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     documents = read_table(spark, base_dir, "documents")
