@@ -7,7 +7,7 @@ a lost executor costs at most the rounds since the last checkpoint instead of th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rillet.session import ensure_lineage_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint into the shared folder."""
     ensure_lineage_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -32,12 +33,19 @@ def bulk_iterate(df: DataFrame, step: Callable[[DataFrame, int], DataFrame], rou
     for i in range(rounds):
         current = step(current, i)
         if terminate is not None or (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
-            current = _cut(current)
+            current = cut_lineage(current)
         if terminate is not None and terminate(current).isEmpty():
             break
     return current
 
 
+def loop_round(columns: Sequence[str], updates: Mapping[str, Column], left: Column, steps: str) -> list[Column]:
+    """The projection of one round: rows that have not ``left`` are stepped, the others stay as they are.
+    It refers to columns by name, so one list of expressions serves every round."""
+    return [(F.when(left, F.col(c)).otherwise(updates[c] if c in updates else F.col(c) + F.lit(1)).alias(c)
+             if c in updates or c == steps else F.col(c)) for c in columns]
+
+
 def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column,
                      max_rounds: int, steps: str = "steps", rounds_per_block: int = 20) -> DataFrame:
     """Step every row, then route it: rows meeting ``exits`` leave with the number of steps they
@@ -53,14 +61,7 @@ def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column
     """
     active = df.withColumn(steps, F.lit(0))
     left = (F.col(steps) >= F.lit(1)) & exits
-    # A row is stepped while it has not left: never stepped yet, or not meeting exits.  The
-    # projection refers to columns by name, so one list of expressions serves every round.
-    going = ~left
-    one_round = [
-        (F.when(going, updates[c]).otherwise(F.col(c)) if c in updates
-         else F.when(going, F.col(c) + F.lit(1)).otherwise(F.col(c)) if c == steps
-         else F.col(c)).alias(c)
-        for c in active.columns]
+    one_round = loop_round(active.columns, updates, left, steps)
     finished: list[DataFrame] = []
     done_rounds = 0
     while done_rounds < max_rounds and active is not None:
@@ -69,7 +70,7 @@ def feedback_iterate(df: DataFrame, updates: Mapping[str, Column], exits: Column
         for _ in range(block):
             cur = cur.select(*one_round)
         done_rounds += block
-        cur = _cut(cur)
+        cur = cut_lineage(cur)
         finished.append(cur.filter(left))
         active = cur.filter(~left)
         if active.isEmpty():

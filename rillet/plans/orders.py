@@ -19,7 +19,7 @@ from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import (batch_folder_writer, finish_partial_aggregate, land,
                                      read_batch_folders, run_idempotent, run_partial_aggregate)
-from rillet.streaming.state import run_running_totals, running_totals
+from rillet.streaming.state import arrival_totals, run_running_totals, running_totals
 from rillet.streaming.time import arrival_time
 
 # Time buckets for the running totals: a buyer's orders are summed by as many tasks as the
@@ -154,6 +154,30 @@ def running_order_totals_job(spark: SparkSession, base_dir: str, work_dir: str |
                                work_dir or scratch_path(spark, "running_order_totals"), trigger)
 
 
+ARRIVAL_ORDER_TOTALS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, ingest_ts, amount FROM order_events)
+SELECT order_id, user_id, ingest_ts,
+       CAST(SUM(COALESCE(amount, 0)) OVER (PARTITION BY user_id ORDER BY ingest_ts, order_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_amount
+FROM o
+"""
+
+
+def arrival_order_totals(feed: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
+    """What each buyer has ordered in all, given out with every order as it arrives: a live counter that
+    reads nothing twice.  Repeated deliveries don't count again.  Started again with the same ``work``
+    folder, it goes on from the stored totals."""
+    orders = feed.select("order_id", "user_id", "ingest_ts", "amount").dropDuplicates(["order_id"])
+    totals = arrival_totals(orders, "user_id", ["ingest_ts", "order_id"], "amount", "running_amount")
+    return land(totals, f"{work}/out", f"{work}/checkpoint", trigger=trigger, on_disk=True).drop("amount")
+
+
+def arrival_order_totals_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    return arrival_order_totals(stream_table(spark, base_dir, "order_events"),
+                                work_dir or scratch_path(spark, "arrival_order_totals"), trigger)
+
+
 def order_bucket_lookup(order_id: int) -> list[str]:
     """Stand-in for a remote lookup: ``key-`` and the id modulo 10, remainder signed as the id."""
     r = abs(int(order_id)) % 10

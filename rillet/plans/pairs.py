@@ -3,7 +3,7 @@ Fibonacci-style feedback loop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.pairs import parse_pairs, render_nested, render_pair
@@ -12,6 +12,7 @@ from rillet.operators.iterate import feedback_iterate
 from rillet.operators.transforms import unpivot
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
+from rillet.streaming.loop import run_feedback
 
 # Pair lines accepted when, spaces removed, they read (a,b) with 32-bit integers.
 PARSE_PAIRS_SQL_BODY = """
@@ -72,12 +73,23 @@ def fibonacci_steps(pairs: DataFrame, bound: int = FIBONACCI_BOUND,
     """For each pair (a, b): step (x, y) -> (y, x + y) at least once and go on while both are
     below ``bound``; ``steps`` is the number taken, or null when still below after
     ``max_steps``.  Arithmetic is exact (38-digit decimals never wrap)."""
+    out = feedback_iterate(*_fibonacci(pairs, bound), max_steps, "steps")
+    return out.select("line_id", "a", "b", F.col("steps").cast("int").alias("steps"))
+
+
+def _fibonacci(pairs: DataFrame, bound: int) -> tuple[DataFrame, dict[str, Column], Column]:
+    """The rows that go round, their step, and when they leave."""
     start = pairs.select("line_id", "a", "b", F.col("a").cast("decimal(38,0)").alias("x"),
                          F.col("b").cast("decimal(38,0)").alias("y"))
-
     step = {"x": F.col("y"), "y": F.col("x") + F.col("y")}
-    exits = (F.col("x") >= F.lit(bound)) | (F.col("y") >= F.lit(bound))
-    out = feedback_iterate(start, step, exits, max_steps, "steps")
+    return start, step, (F.col("x") >= F.lit(bound)) | (F.col("y") >= F.lit(bound))
+
+
+def stream_fibonacci_steps(pairs: DataFrame, work: str, bound: int = FIBONACCI_BOUND,
+                           max_steps: int = FIBONACCI_MAX_STEPS, trigger: dict | None = None) -> DataFrame:
+    """``fibonacci_steps`` over a stream of pairs; started again with the same ``work`` folder, it goes on
+    with the pairs that were still in the loop."""
+    out = run_feedback(*_fibonacci(pairs, bound), max_steps, work, trigger, "steps")
     return out.select("line_id", "a", "b", F.col("steps").cast("int").alias("steps"))
 
 

@@ -7,7 +7,9 @@ offset); the queue may deliver one twice, and every job here counts it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import explode_words, prefixed
@@ -16,8 +18,8 @@ from rillet.session import scratch_path
 from rillet.sources.cells import cell_writer, ensure_cell_table, read_cells, to_cells
 from rillet.sources.queue import RECORD_IDENTITY, distinct_records
 from rillet.sources.tables import stream_table
-from rillet.streaming.runner import (finish_partial_aggregate, land, run_idempotent,
-                                     run_partial_aggregate)
+from rillet.streaming.runner import (finish_partial_aggregate, land, read_batch_folders, run_idempotent,
+                                     run_partial_aggregate, run_routes)
 
 DEFAULT_PREFIX = "PREFIX:"
 
@@ -82,6 +84,65 @@ def topic_word_count_job(spark: SparkSession, base_dir: str, work_dir: str | Non
                                     {"count": F.sum("count").cast("bigint")})
 
 
+MESSAGE_ROUTES_SQL = """
+WITH r AS (SELECT DISTINCT topic, kafka_partition, msg_offset, value FROM topic_messages),
+j AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j FROM r),
+e AS (SELECT *, COALESCE(j->>'$.op' = 'edit' AND json_type(j, '$.op') = 'VARCHAR'
+                         AND json_type(j, '$.page') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.delta') IN ('BIGINT', 'UBIGINT')
+                         AND TRY_CAST(j->>'$.page' AS BIGINT) IS NOT NULL AND TRY_CAST(j->>'$.delta' AS BIGINT) IS NOT NULL,
+                         FALSE) AS ok FROM j)
+SELECT topic, kafka_partition, msg_offset,
+       CASE WHEN value IS NULL THEN 'deleted' WHEN ok THEN 'edit'
+            WHEN regexp_matches(value, '^[ \t\r\n]*\\{') THEN 'rejected' ELSE 'text' END AS route,
+       CASE WHEN ok THEN TRY_CAST(j->>'$.page' AS BIGINT) END AS page,
+       CASE WHEN ok THEN TRY_CAST(j->>'$.delta' AS BIGINT) END AS delta
+FROM e
+"""
+
+MESSAGE_ROUTES = ("edit", "text", "deleted", "rejected")
+
+
+def route_messages(records: DataFrame) -> DataFrame:
+    """Give each record its ``route`` by its value, and typed ``page`` and ``delta`` to edits.
+
+    A null value is ``deleted``.  An ``edit`` is one JSON object with ``op`` "edit" and whole 64-bit
+    numbers ``page`` and ``delta``.  Anything else that begins like an object is ``rejected``, and the
+    rest is ``text``."""
+    # Spark's parser stops at the end of the first value.  In a list that goes on with a number made from
+    # the text, whatever follows the object breaks the list or takes the number's place.
+    mark = F.xxhash64("value")
+    parsed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def part(path: str, kind: str) -> Column:
+        return F.try_variant_get("_json", path, kind)
+
+    def whole(name: str) -> Column:
+        return F.schema_of_variant(part(f"$[0].{name}", "variant")) == "BIGINT"
+
+    text = F.schema_of_variant(part("$[0].op", "variant")) == "STRING"
+    edit = F.coalesce((part("$[1]", "long") == mark) & text & (part("$[0].op", "string") == "edit")
+                      & whole("page") & whole("delta"), F.lit(False))
+    route = (F.when(F.col("value").isNull(), "deleted").when(edit, "edit")
+             .when(F.col("value").rlike(r"^[ \t\r\n]*\{"), "rejected").otherwise("text"))
+    return (records.withColumn("_json", parsed).withColumn("route", route)
+            .withColumns({name: F.when(F.col("route") == "edit", part(f"$[0].{name}", "long")) for name in ("page", "delta")})
+            .drop("_json"))
+
+
+def message_routes_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                       trigger: dict | None = None, files_at_once: int = 64) -> DataFrame:
+    """Split the records by payload, each route into its own table below ``<work>/routes``, in one pass
+    over the stream.  All tables keep the original value, so rejected records can be looked into and sent
+    again.  Returns one row per record of all routes."""
+    work = work_dir or scratch_path(spark, "message_routes")
+    stream = distinct_records(stream_table(spark, base_dir, "topic_messages", files_at_once)
+                              .select(*RECORD_IDENTITY, "value", "ingest_ts"))
+    routed = route_messages(stream)
+    run_routes(routed, "route", MESSAGE_ROUTES, f"{work}/routes", f"{work}/checkpoint", trigger, on_disk=True)
+    tables = [read_batch_folders(spark, f"{work}/routes/{name}", routed.schema) for name in MESSAGE_ROUTES]
+    return reduce(DataFrame.unionByName, tables).select(*RECORD_IDENTITY, "route", "page", "delta")
+
+
 MESSAGE_CELLS_SQL = """
 SELECT strftime(ingest_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS row_key, 'info' AS family,
        'test' AS qualifier,

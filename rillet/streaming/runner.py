@@ -18,7 +18,11 @@ Three ways to land a stream, all restartable from their checkpoint folder:
 A stateful query fixes its number of state partitions when it first starts.  The runners start
 queries with ``state_partitions`` partitions, by default one per core of the cluster (the
 default parallelism), instead of the session's batch shuffle setting; the session setting is
-left unchanged.
+left unchanged.  Choose it by the state expected over the query's life: it can't grow later.
+
+``on_disk=True`` keeps a query's state in RocksDB instead of the executors' heap, for state that
+grows with the number of keys.  Like the partitions, this is settled when the query first starts.
+To bound what one micro-batch holds, limit the files that its source takes at a time.
 """
 
 from __future__ import annotations
@@ -30,20 +34,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(writer, trigger: Mapping | None, spark: SparkSession,
-           state_partitions: int | None = None) -> StreamingQuery:
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(parts))
+           state_partitions: int | None = None, on_disk: bool = False) -> StreamingQuery:
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if on_disk:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
-        # The query copies the session's settings when it is created, so the setting holds for
-        # the query's life while the session gets its own value back at once.
+        # The query copies the session's settings when it is created, so they hold for the query's
+        # life while the session gets its own values back at once.
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def wait(query: StreamingQuery, trigger: Mapping | None = None) -> None:
@@ -54,12 +62,13 @@ def wait(query: StreamingQuery, trigger: Mapping | None = None) -> None:
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  output_mode: str = "append", trigger: Mapping | None = None,
-                 partition_by: Sequence[str] = (), state_partitions: int | None = None) -> StreamingQuery:
+                 partition_by: Sequence[str] = (), state_partitions: int | None = None,
+                 on_disk: bool = False) -> StreamingQuery:
     writer = (stream.writeStream.format(fmt).outputMode(output_mode)
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    q = _start(writer, trigger, stream.sparkSession, state_partitions)
+    q = _start(writer, trigger, stream.sparkSession, state_partitions, on_disk)
     wait(q, trigger)
     return q
 
@@ -70,6 +79,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The greatest batch id below a folder that ``batch_folder_writer`` fills; -1 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not path_exists(spark, path):
+        return -1
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return max((int(f.getPath().getName()[6:]) for f in found if f.getPath().getName().startswith("batch=")), default=-1)
+
+
 def land(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
          trigger: Mapping | None = None, **options) -> DataFrame:
     """``run_to_files``, then read what the sink holds with the stream's own schema (so an
@@ -90,9 +108,9 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame,
 
 def run_idempotent(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger: Mapping | None = None, output_mode: str = "append",
-                   state_partitions: int | None = None) -> StreamingQuery:
+                   state_partitions: int | None = None, on_disk: bool = False) -> StreamingQuery:
     q = _start(stream.writeStream.outputMode(output_mode).foreachBatch(writer)
-               .option("checkpointLocation", checkpoint), trigger, stream.sparkSession, state_partitions)
+               .option("checkpointLocation", checkpoint), trigger, stream.sparkSession, state_partitions, on_disk)
     wait(q, trigger)
     return q
 
@@ -109,6 +127,21 @@ def read_batch_folders(spark: SparkSession, path: str, schema=None, fmt: str = "
     return df.drop("batch") if "batch" in df.columns else df
 
 
+def run_routes(stream: DataFrame, route: str, routes: Sequence[str], path: str, checkpoint: str,
+               trigger: Mapping | None = None, **options) -> StreamingQuery:
+    """Write each row to the table of its route, ``<path>/<route>``, in one pass over the stream.  A
+    replayed micro-batch replaces its own part of every table.  Rows of no listed route go nowhere."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name in routes:
+                batch_folder_writer(f"{path}/{name}")(batch.filter(F.col(route) == name), batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_idempotent(stream, write, checkpoint, trigger, **options)
+
+
 def run_partial_aggregate(stream: DataFrame, keys: Sequence[str | Column], partials: Mapping[str, Column],
                           path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
     """Write per-batch partial aggregates; ``finish_partial_aggregate`` completes them."""

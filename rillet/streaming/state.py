@@ -6,14 +6,20 @@ bucketed scans so a hot key stays parallel.
 ``run_running_totals`` is the streaming form.  A row may arrive after rows that follow it in the
 order, and their totals then change.  So the stream only lands its rows, exactly once, and the totals
 are worked out over all landed rows when they are read.
+
+``arrival_totals`` gives each row its total as it arrives, from a total per key in the state store.
+Nothing is read again, but the order is that of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from rillet.operators.scans import bucketed_running_sum, range_buckets
 from rillet.streaming.runner import land
@@ -43,3 +49,17 @@ def running_totals_per_trigger(stream: DataFrame, keys: Sequence[str], value: Co
     that changed (run it in ``update`` output mode).  The per-key total is kept in the state
     store and merged map-side, so a hot key costs one partial row per task."""
     return stream.groupBy(*keys).agg(F.sum(value).alias(name))
+
+
+def arrival_totals(stream: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each row with ``name``, the total of the whole-number column ``value`` over all rows of its ``key``
+    that arrived before it and its own; a null counts as 0.  Rows of one micro-batch are taken in
+    ``order``, so one key's rows of a micro-batch must fit in a task.  Run it in append mode."""
+    def add(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(parts).sort_values(list(order))
+        totals = rows[value].fillna(0).astype("int64").cumsum() + (state.get[0] if state.exists else 0)
+        state.update((int(totals.iloc[-1]),))
+        yield rows.assign(**{name: totals})
+
+    shape = StructType([*stream.schema.fields]).add(name, "long")
+    return stream.groupBy(key).applyInPandasWithState(add, shape, "total long", "append", GroupStateTimeout.NoTimeout)
