@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import explode_whitespace_tokens, explode_words
 from rillet.session import scratch_path
-from rillet.sources.files import text_scan
+from rillet.sources.files import text_scan, text_sink
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import finish_partial_aggregate, land, run_partial_aggregate
 
@@ -66,12 +66,14 @@ def render_word_counts(counts: DataFrame) -> DataFrame:
 
 
 def word_count_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Word counts over plain text files (one row per line), optionally written as
-    ``word count`` lines to ``out``."""
+    """Word counts over plain text files (one row per line).  With ``out``, they are written there as
+    ``word count`` lines, and what is returned is read from these."""
     counts = word_count(text_scan(spark, path), "line")
-    if out:
-        render_word_counts(counts).write.text(out)
-    return counts
+    if not out:
+        return counts
+    text_sink(render_word_counts(counts), out)
+    written = F.split("line", " ")
+    return text_scan(spark, out).select(written[0].alias("word"), written[1].cast("long").alias("count"))
 
 
 def batch_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
