@@ -32,9 +32,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    text = personal_data.redact(F.col("text"), personal_data.train_number_judge(docs))
-    return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by its kind.  All rows stay, null texts as they are; ``n_chars``, if there is
+    such a column, follows the new text."""
+    hidden = personal_data.redact(docs, personal_data.train_number_judge(docs))
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Strict rules find what is certain, but read neighbouring numbers as one and then lose them all.
-Beyond them, a generator proposes every digit group and every short run of neighbouring groups, and
-boosted trees judge these by their format and context; of those that overlap, the best is kept.  The
+Beyond them, a generator proposes every digit group and every short run of neighbouring groups as a card
+or phone number or an IP address, and boosted trees judge these by their format and context; of those
+that pass the calibrated score and overlap, the best are kept.  The
 trees learn from the texts themselves: what the strict rules find are known numbers, other proposals
 are not, and the trees never see a plus sign, so they recognise phone numbers written the same way
 without one.  Everything is a column expression, the trained trees too: Spark runs no Python code on
@@ -80,6 +81,25 @@ def find_matches(text: Column, pattern: str) -> Column:
     return _let(_let(_cut(text, pattern), context), walk)
 
 
+def _scan(items: Column, carry: Column, step: Callable[[Column, Column], Column], out: str) -> Column:
+    """One output for each item, in order: ``step(carry, item)`` gives the next ``carry`` and an ``out`` of
+    the given type.  Outputs are gathered in steps, so long arrays aren't copied for each item."""
+    def add(done: Column, item: Column) -> Column:
+        return _let(step(done["carry"], item), lambda next: F.struct(
+            next["carry"].alias("carry"), F.concat(done["outs"], F.array(next["out"])).alias("outs")))
+
+    def begun(value: Column) -> Column:
+        return F.struct(value.alias("carry"), F.from_json(F.lit("[]"), f"array<{out}>").alias("outs"))
+
+    def walk(items: Column) -> Column:
+        steps = F.aggregate(F.sequence(F.lit(0), F.floor(F.size(items) / STEP).cast("int")), F.array(begun(carry)),
+                            lambda done, k: F.concat(done, F.array(F.aggregate(
+                                F.slice(items, k * STEP + 1, F.lit(STEP)), begun(F.element_at(done, -1)["carry"]), add))))
+        return F.flatten(F.transform(steps, lambda s: s["outs"]))
+
+    return _let(items, walk)
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -117,23 +137,14 @@ def _strict(text: Column, kind: str) -> Column:
     return F.when(text.contains(_HINT[kind]), spans) if kind in _HINT else spans
 
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
-def _proposals(text: Column, base: Column) -> Column:
-    """Proposed numbers, an array for each run of neighbouring digit groups: ``start``, ``end``,
-    ``match`` (without a plus sign), ``plus``, ``before``, ``after``, ``card`` (whether it meets the
-    rule for cards) and ``near`` (the spans of ``base`` that touch the run)."""
+def _proposals(text: Column) -> Column:
+    """Proposed numbers of every run of neighbouring digit groups: ``start``, ``end``, ``match`` (without
+    a plus sign), ``plus``, ``before``, ``after``, and whether it meets the rule for ``card`` or ``ip``."""
     def of_run(run: Column) -> Column:
-        near = F.filter(base, lambda b: _overlap(b, run))
-        return _let(F.struct(find_matches(run["match"], PART).alias("parts"), near.alias("near")),
-                    lambda r: F.flatten(F.transform(r["parts"], lambda part, k: from_part(run, r, part, k))))
-
-    def from_part(run: Column, r: Column, part: Column, k: Column) -> Column:
-        def joined(n: int) -> Column:
-            return F.concat(*(F.get(r["parts"], k + j)["match"] for j in range(n)))
+        return _let(find_matches(run["match"], PART), lambda parts: F.flatten(F.transform(
+            parts, lambda part, k: from_part(run, parts, part, k))))
 
+    def from_part(run: Column, parts: Column, part: Column, k: Column) -> Column:
         def proposal(given: Column) -> Column:
             match = F.regexp_replace(given["joined"], r"^[^0-9]*?(?=\+?\(?[0-9])", "")
             end = run["start"] + part["start"] + F.length(given["joined"])
@@ -141,14 +152,53 @@ def _proposals(text: Column, base: Column) -> Column:
                 (end - F.length(m)).alias("start"), end.alias("end"), F.ltrim(m, F.lit("+")).alias("match"),
                 m.startswith("+").alias("plus"),
                 F.when(k == 0, run["before"]).otherwise(F.concat(run["before"], F.lit(" "))).alias("before"),
-                F.when(k + given["n"] == F.size(r["parts"]), run["after"]).otherwise(" ").alias("after"),
-                (m.rlike(f"^{PATTERNS['card']}$") & _valid("card", m)).alias("card"), r["near"].alias("near")))
+                F.when(k + given["n"] == F.size(parts), run["after"]).otherwise(" ").alias("after"),
+                (m.rlike(f"^{PATTERNS['card']}$") & _valid("card", m)).alias("card"), _valid("ip", m).alias("ip")))
 
-        tried = F.array(*(F.struct(F.lit(n).alias("n"), joined(n).alias("joined")) for n in range(1, MOST_GROUPS + 1)))
-        return F.transform(F.filter(tried, lambda g: F.length(_digits(g["joined"])).between(9, 19)), proposal)
+        def usable(given: Column) -> Column:
+            return F.length(_digits(given["joined"])).between(9, 19) | ((given["n"] == 4) & given["joined"].rlike(r"[0-9](?:\.[0-9]+){3}$"))
+
+        # Each group with the next ones, as text.
+        tried = F.transform(F.slice(parts, k + 1, F.lit(MOST_GROUPS)), lambda p, n: F.struct(
+            (n + 1).alias("n"), F.array_join(F.transform(F.slice(parts, k + 1, n + 1), lambda q: q["match"]), "").alias("joined")))
+        return F.transform(F.filter(tried, usable), proposal)
 
     runs = F.filter(find_matches(text, RUN), lambda run: F.length(_digits(run["match"])) >= 9)
-    return F.transform(runs, lambda run: F.filter(of_run(run), lambda s: s["card"] | _valid("phone", s["match"])))
+    return F.filter(F.flatten(F.transform(runs, of_run)), lambda s: s["card"] | s["ip"] | _valid("phone", s["match"]))
+
+
+def _compared(text: Column, base: Column) -> Column:
+    """The proposals by their end, each as ``span`` with how it lies to the strict spans: whether it
+    touches one (``taken``), is a known ``number``, or is the last part of one (``cut``)."""
+    def event(pos: Column, order: int, kind: Column, start: Column, end: Column, span: Column) -> Column:
+        return F.struct(pos.alias("pos"), F.lit(order).alias("order"), start.alias("start"), end.alias("end"),
+                        kind.alias("kind"), span.alias("span"))
+
+    def compare(proposals: Column) -> Column:
+        none = F.get(proposals, F.lit(-1))
+        # At one place, strict spans that end there come first and those that begin there last.
+        events = F.array_sort(F.concat(
+            F.transform(base, lambda b: event(b["end"], 0, b["kind"], b["start"], b["end"], none)),
+            F.transform(proposals, lambda s: event(s["end"], 1, F.lit(""), s["start"], s["end"], s)),
+            F.transform(base, lambda b: event(b["start"], 2, b["kind"], b["start"], b["end"], none))))
+
+        def step(carry: Column, e: Column) -> Column:
+            same = F.filter(carry["ended"], lambda b: b["end"] == e["end"])
+            known = F.exists(same, lambda b: (b["start"] == e["start"]) & (b["kind"] != "email"))
+            return F.struct(
+                F.struct(F.when(e["order"] == 2, F.greatest(carry["covered"], e["end"])).otherwise(carry["covered"]).alias("covered"),
+                         F.when(e["order"] == 0, F.concat(same, F.array(F.struct(
+                             e["start"].alias("start"), e["end"].alias("end"), e["kind"].alias("kind"))))).otherwise(
+                                 carry["ended"]).alias("ended")).alias("carry"),
+                F.struct((e["order"] == 1).alias("proposed"), (carry["covered"] > e["start"]).alias("taken"), known.alias("number"),
+                         F.exists(same, lambda b: b["start"] < e["start"]).alias("cut")).alias("out"))
+
+        begun = F.from_json(F.lit('{"covered":0,"ended":[]}'), "struct<covered:int,ended:array<struct<start:int,end:int,kind:string>>>")
+        return _let(events, lambda events: F.filter(F.arrays_zip(
+            events["span"].alias("span"), _scan(events, begun, step, "struct<proposed:boolean,taken:boolean,number:boolean,cut:boolean>")
+            .alias("lies")), lambda e: e["lies"]["proposed"]))
+
+    return F.when(text.rlike("[0-9]"), _let(_proposals(text), compare))
 
 
 def _features(span: Column) -> dict[str, Column]:
@@ -158,7 +208,7 @@ def _features(span: Column) -> dict[str, Column]:
     return {
         "digits": F.length(_digits(match)).cast("double"), "length": F.length(match).cast("double"),
         "groups": F.size(F.split(match, "[^0-9]+")).cast("double"), "dots": count("."), "dashes": count("-"),
-        "spaces": count(" "), "brackets": count("("), "card": span["card"].cast("double"),
+        "spaces": count(" "), "brackets": count("("), "card": span["card"].cast("double"), "ip": span["ip"].cast("double"),
         "last_group": F.length(F.regexp_extract(match, "[0-9]+$", 0)).cast("double"),
         "named": span["before"].rlike(CONTEXT).cast("double"),
         "inside": (span["before"].rlike(r"[\p{L}0-9_]$") | span["after"].rlike(r"[\p{L}0-9_]")).cast("double"),
@@ -191,15 +241,12 @@ def train_number_judge(documents: DataFrame, most_rows: int = 20_000) -> NumberJ
     texts = documents.select(F.col("text").cast("string")).where("text is not null")
     share = most_rows / max(1, texts.count())
     spans = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-             .select("text", _base(F.col("text")).alias("base"))
-             .select(F.explode(F.flatten(_proposals(F.col("text"), F.col("base")))).alias("span")))
-    span = F.col("span")
-    number = F.exists(span["near"], lambda b: (b["start"] == span["start"]) & (b["end"] == span["end"]) & b["kind"].isin("card", "phone"))
+             .select(F.explode(_compared(F.col("text"), _base(F.col("text")))).alias("each")))
+    span, lies = F.col("each.span"), F.col("each.lies")
     # A known number without its first groups may be one too, such as a phone number without its country code.
-    doubtful = F.exists(span["near"], lambda b: (b["end"] == span["end"]) & (b["start"] < span["start"])) | (
-        _certain(span) & ~F.exists(span["near"], lambda b: _overlap(b, span)))
-    known = spans.where(number | ~doubtful).select(
-        "span", number.cast("double").alias("label"), (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("aside"),
+    doubtful = lies["cut"] | (_certain(span) & ~lies["taken"])
+    known = spans.where(lies["number"] | ~doubtful).select(
+        span.alias("span"), lies["number"].cast("double").alias("label"), (F.pmod(F.xxhash64(span), F.lit(4)) == 0).alias("aside"),
         *(c.alias(n) for n, c in _features(span).items())).persist()
     try:
         seen = {(r["aside"], r["label"]) for r in known.select("aside", "label").distinct().collect()}
@@ -242,38 +289,45 @@ def _named(span: Column, kind: Column) -> Column:
 
 
 def _certain(span: Column) -> Column:
-    """Whether a proposal needs no judge: it meets a strict rule by itself."""
-    return (span["card"] & span["match"].rlike(CARD_FORM)) | (span["plus"] & _valid("phone", span["match"]))
+    """Whether a proposal meets a strict rule by itself, apart from its neighbours."""
+    return span["ip"] | (span["card"] & span["match"].rlike(CARD_FORM)) | (span["plus"] & _valid("phone", span["match"]))
 
 
 def _more(text: Column, base: Column, judge: NumberJudge | None) -> Column:
-    """Numbers outside the strict spans: of the proposals, those without overlap that cover the most
-    digits, and of equal choices the one with the best scores."""
-    def weighed(span: Column) -> Column:
+    """Numbers outside the strict spans: of the proposals that the judge accepts, those without overlap
+    that cover the most digits, and of equal choices the one with the best scores."""
+    def weighed(each: Column) -> Column:
+        span = each["span"]
         phone = span["plus"] & _valid("phone", span["match"])
-        return F.struct(span["end"].alias("end"), span["start"].alias("start"), _certain(span).alias("certain"),
-                        F.when(span["card"] & ~phone, "card").otherwise("phone").alias("kind"),
-                        (judge.score(span) if judge else F.lit(0.0)).alias("score"),
-                        F.length(_digits(span["match"])).alias("digits"))
-
-    def add(done: Column, s: Column) -> Column:
-        # The best choice up to each end; a proposal can follow one that ends at most MOST_GROUPS groups back.
-        before = F.element_at(F.filter(done, lambda d: d["end"] <= s["start"]), -1)
-        return _let(before, lambda b: _let(b["weight"] + 100 * s["digits"] + s["score"], lambda weight: F.when(
-            weight <= F.element_at(done, -1)["weight"], done).otherwise(F.concat(
-                F.slice(done, F.greatest(F.lit(1), F.size(done) - MOST_GROUPS ** 2), F.lit(MOST_GROUPS ** 2 + 1)),
-                F.array(F.struct(s["end"].alias("end"), weight.alias("weight"), F.concat(
-                    b["kept"], F.array(_named(s, s["kind"]))).alias("kept")))))))
-
-    def best(run: Column) -> Column:
-        free = F.filter(run, lambda s: ~F.exists(s["near"], lambda b: _overlap(b, s)))
-        wanted = F.filter(F.transform(free, weighed), lambda s: s["certain"] | (
-            s["score"] >= judge.least if judge else F.lit(False)))
-        begun = F.from_json(F.lit('[{"end":0,"weight":0.0,"kept":[]}]'), "array<struct<end:int,weight:double,"
-                            "kept:array<struct<start:int,kind_order:int,end:int,kind:string>>>>")
-        return F.element_at(F.aggregate(F.sort_array(wanted), begun, add), -1)["kept"]
-
-    return F.flatten(F.transform(_proposals(text, base), best))
+        return _let(judge.score(span) if judge else F.lit(0.0), lambda score: F.struct(
+            (score >= judge.least if judge else _certain(span)).alias("wanted"), span["start"].alias("start"), span["end"].alias("end"),
+            F.when(span["ip"], "ip").when(span["card"] & ~phone, "card").otherwise("phone").alias("kind"),
+            (100 * F.length(_digits(span["match"])) + score).alias("weight")))
+
+    def step(best: Column, s: Column) -> Column:
+        # The best choices up to some ends; a proposal can follow one that ends at most MOST_GROUPS groups back.
+        last = F.element_at(best, -1)
+        return _let(F.element_at(F.filter(best, lambda d: d["end"] <= s["start"]), -1), lambda before: _let(
+            before["weight"] + s["weight"], lambda weight: F.struct(
+                F.when(weight <= last["weight"], best).otherwise(F.concat(
+                    F.slice(best, F.greatest(F.lit(1), F.size(best) - MOST_GROUPS ** 2), F.lit(MOST_GROUPS ** 2 + 1)),
+                    F.array(F.struct(s["end"].alias("end"), weight.alias("weight"), (last["number"] + 1).alias("number"))))).alias("carry"),
+                F.struct(F.when(weight > last["weight"], last["number"] + 1).alias("number"), before["number"].alias("before"),
+                         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")).alias("out"))))
+
+    def back(wanted: Column, s: Column) -> Column:
+        # From the last choice on, each names the one before it; 0 stands for the start of the text.
+        chosen = F.coalesce((wanted < 0) | (s["number"] == wanted), F.lit(False))
+        return F.struct(F.when(chosen, s["before"]).otherwise(wanted).alias("carry"), F.when(
+            chosen, F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))).alias("out"))
+
+    span = "struct<start:int,end:int,kind:string>"
+    free = F.filter(_compared(text, base), lambda e: ~e["lies"]["taken"])
+    wanted = F.filter(F.transform(free, weighed), lambda s: s["wanted"])
+    begun = F.from_json(F.lit('[{"end":0,"weight":0.0,"number":0}]'), "array<struct<end:int,weight:double,number:int>>")
+    choices = _scan(wanted, begun, step, "struct<number:int,before:int,start:int,end:int,kind:string>")
+    kept = _scan(F.reverse(F.filter(choices, lambda s: s["number"].isNotNull())), F.lit(-1), back, span)
+    return F.coalesce(F.transform(F.filter(kept, lambda s: s.isNotNull()), lambda s: _named(s, s["kind"])), F.array())
 
 
 def find_personal_data(documents: DataFrame, judge: NumberJudge | None = None) -> DataFrame:
@@ -290,9 +344,10 @@ def find_personal_data(documents: DataFrame, judge: NumberJudge | None = None) -
         "base", _more(F.col("text"), F.col("base"), judge))).alias("spans"))
 
 
-def redact(text: Column, judge: NumberJudge | None = None) -> Column:
-    """The text with each piece of personal data replaced by its kind, such as ``[email]``: the spans
-    of ``find_personal_data``, those that overlap as one, named after the longest."""
+def redact(documents: DataFrame, judge: NumberJudge | None = None) -> DataFrame:
+    """The documents with each piece of personal data in ``text`` replaced by its kind, such as
+    ``[email]``: the spans of ``find_personal_data``, those that overlap as one, named after the longest.
+    All other columns stay as they are; a null text stays null."""
     def merge(done: Column, s: Column) -> Column:
         last = F.element_at(done, -1)
         longer = s["end"] - s["start"] > last["length"]
@@ -303,13 +358,15 @@ def redact(text: Column, judge: NumberJudge | None = None) -> Column:
                 s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
                 (s["end"] - s["start"]).alias("length")))))
 
-    def replaced(given: Column, spans: Column) -> Column:
-        # The first entry is empty and stands for the start of the text.
-        begun = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"), F.lit(0).alias("length")))
-        return _let(F.aggregate(spans, begun, merge), lambda merged: F.array_join(F.transform(merged, lambda s, k: F.concat(
-            F.when(k == 0, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))),
-            F.substring(given, s["end"] + 1, F.coalesce(F.get(merged, k + 1)["start"], F.length(given)) - s["end"]))), ""))
-
-    return _let(text, lambda given: _let(_base(given), lambda base: _let(
-        F.concat(base, _more(given, base, judge)), lambda spans: F.when(F.size(spans) == 0, given).otherwise(
-            replaced(given, F.sort_array(spans))))))
+    # The first entry is empty and stands for the start of the text.
+    begun = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"), F.lit(0).alias("length")))
+    replaced = F.array_join(F.transform("merged", lambda s, k: F.concat(
+        F.when(k == 0, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))),
+        F.substring("text", s["end"] + 1, F.coalesce(F.get("merged", k + 1)["start"], F.length("text")) - s["end"]))), "")
+    # One step after the other: Spark would not resolve all as a single expression.
+    steps = (documents.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+             .withColumn("base", _base(F.coalesce("text", F.lit(""))))
+             .withColumn("more", _more(F.coalesce("text", F.lit("")), F.col("base"), judge))
+             .withColumn("merged", F.aggregate(F.sort_array(F.concat("base", "more")), begun, merge))
+             .withColumn("text", F.when(F.size("merged") == 1, F.col("text")).otherwise(replaced)))
+    return steps.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -15,7 +15,7 @@ from rillet.llm import byte_bpe, jobs, wordcodes
 from rillet.llm.decontaminate import find_leaks
 from rillet.llm.jaccard_join import jaccard_components
 from rillet.llm.language_id import predict_language, train_language_model
-from rillet.llm.personal_data import find_personal_data, redact
+from rillet.llm.personal_data import find_personal_data, redact, train_number_judge
 from rillet.llm.quality import keep_good, score_quality, train_quality_model
 from rillet.llm.substring_dedup import remove_repeated_passages
 
@@ -104,7 +104,7 @@ def test_personal_data(spark):
              for r in find_personal_data(table).collect()}
     assert found == {1: [("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"),
                          ("phone", "+1 (652) 555-4544"), ("card", "4111 1111 1111 1111")], 2: [], 3: []}
-    hidden = table.select(redact(F.col("text")).alias("t")).first()["t"]
+    hidden = redact(table).first()["text"]
     assert hidden.startswith("é [email][email] [ip].[ip] 999.1.1.1 [phone], ")
 
 
@@ -118,15 +118,66 @@ def test_neighbouring_numbers_are_all_found(spark):
              for r in find_personal_data(table).collect()}
     assert found == {1: [("card", card)] * 2, 2: [("phone", phone), ("ip", "190.137.223.204")], 3: [("card", card)] * 2,
                      4: [("phone", phone), ("card", "4111 1111 1111 1111")], 5: []}
-    hidden = {r["doc_id"]: r["t"] for r in table.select("doc_id", redact(F.col("text")).alias("t")).collect()}
+    hidden = {r["doc_id"]: r["text"] for r in redact(table).collect()}
     assert hidden == {1: "é [card] [card] x", 2: "[phone] [ip]", 3: "1234567812345678 [card], [card]",
                       4: "[phone] [card]", 5: texts[5]}
 
 
+def _plain_spans(text):
+    """The strict rules as plain patterns."""
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: _card(re.sub("[^0-9]", "", m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    found = [(m.start(), k, m.end(), kind) for k, (kind, (pattern, good)) in enumerate(rules.items())
+             for m in re.finditer(pattern, text) if good(m[0])]
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+def _card(digits):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return 12 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_strict_rules_against_plain_patterns(spark):
+    draw = random.Random(9)
+    parts = ["4111111111111111", "4111 1111 1111 1111", "+1 (826) 555-4081", "1.2.3.4", "999.1.2.3.4", "a@b.c", "x.y@z", "@", ".", "-",
+             " ", "  ", "12", "007", "+", "(", ")", "é", "漢", "\n", "word", "_%", "4222222222222"]
+    texts = {k: "".join(draw.choice(parts) for _ in range(draw.randint(0, 30))) for k in range(400)}
+    # Extra columns have names that the operator uses itself.
+    table = spark.createDataFrame([(k, t, "x", "y") for k, t in texts.items()], "doc_id long, text string, span string, base string")
+    for row in find_personal_data(table).collect():
+        assert [(s["start"], s["end"], s["kind"]) for s in row["base"]] == _plain_spans(texts[row["doc_id"]])
+        assert set(row["base"]) <= set(row["spans"])
+
+
+def test_personal_data_in_very_long_texts(spark):
+    # Made-up numbers, thousands in a row.
+    texts = {1: "4111111111111111 " * 6_000, 2: "+1 (826) 555-4081 " * 5_000, 3: "10.20.30.40 " * 4_000}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(table).collect()}
+    assert {k: len(spans) for k, spans in found.items()} == {1: 6_000, 2: 5_000, 3: 4_000}
+    assert redact(table.where("doc_id = 1")).first()["text"] == "[card] " * 6_000
+
+
+def test_numbers_beyond_the_strict_rules_must_pass_the_judge(spark):
+    draw = random.Random(2)
+    digits = lambda n: "".join(str(draw.randrange(10)) for _ in range(n))  # noise and made-up phone numbers
+    rows = [(k, f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} or order {digits(4)}.{digits(6)}") for k in range(400)]
+    rows.append((400, f"call +1 (826) 555-4081 10.20.30.40, order {digits(4)}.{digits(6)} 12"))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    judge = train_number_judge(table)
+    text = rows[-1][1]
+    spans = lambda judge: {text[s["start"]:s["end"]] for s in find_personal_data(table.where("doc_id = 400"), judge).first()["spans"]}
+    assert "+1 (826) 555-4081" in spans(judge)
+    assert not any(s in spans(judge) for s in text.split(" order ")[1].split())
+    assert "+1 (826) 555-4081" not in spans(judge._replace(least=float("inf")))
+
+
 def test_overlapping_spans_are_hidden_as_one(spark):
     # A made-up phone number that holds four groups like an IP address.
     table = spark.createDataFrame([("at +33 1.23.45.67.89, a@b.c",)], "text string")
-    assert table.select(redact(F.col("text")).alias("t")).first()["t"] == "at [phone], [email]"
+    assert redact(table).first()["text"] == "at [phone], [email]"
 
 
 def test_leaks(spark):
