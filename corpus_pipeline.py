@@ -26,8 +26,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item.  Items of fewer than five words are common phrases."""
+    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), least_words=5)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

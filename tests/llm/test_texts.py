@@ -191,7 +191,7 @@ def test_leaks(spark):
             item[draw.randrange(len(item))] = "edited"
         rows.append((k, " ".join(fill() + item + fill()), "x"))
     clean = [(100 + k, " ".join(fill()), "x") for k in range(40)] + [(200, None, "x"), (201, "", "x")]
-    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)] + [(98, None), (99, "too short")],
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)] + [(98, None), (99, "never used")],
                                       "item_id long, text string")
     found = find_leaks(spark.createDataFrame(rows + clean, "doc_id long, text string, edits string"), benchmark).collect()
     pairs = {(r["doc_id"], r["item_id"]) for r in found}
@@ -199,6 +199,39 @@ def test_leaks(spark):
     assert len(pairs) >= 58
 
 
+def _distance(item, text):
+    """The fewest edits that turn the item into some part of the text."""
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(item, 1):
+        before, row = row, [k]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (word != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_leaks_of_any_length(spark):
+    draw = random.Random(12)
+    word = lambda: f"v{int(draw.paretovariate(0.6)) % 3_000}"
+    items = {k: [word() for _ in range(n)] for k, n in enumerate([1, 2, 3, 4, 4, 5, 9, 30, 120, 250, 250, 500, 500, 1_000])}
+    items[0], items[1] = ["Onlyhere"], ["two", "words"]
+    rows = {}
+    for k in range(56):
+        text = list(items[k % 14])
+        for _ in range(int(0.2 * len(text))):
+            place, kind = draw.randrange(len(text)), draw.randrange(3)
+            text[place:place + (kind != 1)] = [] if kind == 2 else [word()]
+        rows[k] = [word() for _ in range(draw.randint(0, 40))] + text + [word() for _ in range(draw.randint(0, 40))]
+    table = lambda texts, name: spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_leaks(table(rows, "doc_id"), table(items, "item_id")).collect()}
+    true = {(d, i): _distance(item, [w.lower() for w in text]) for d, text in rows.items() for i, item in
+            ((i, [w.lower() for w in item]) for i, item in items.items()) if len(item) <= 2 * len(text)}
+    true = {pair: edits for pair, edits in true.items() if edits <= int(0.2 * len(items[pair[1]]))}
+    assert found.keys() <= true.keys()
+    assert all(found[pair] >= true[pair] for pair in found)
+    assert {pair for pair in true if len(items[pair[1]]) < 5 or len(items[pair[1]]) > 100} <= found.keys()
+    assert len(found) >= 0.95 * len(true)
+
+
 def test_quality(spark):
     draw = random.Random(6)
     rows = [(k, " ".join(draw.choice(["bad!!", "word"] if k % 3 == 0 else ["good", "word", "fine"]) for _ in range(30)), "s")
