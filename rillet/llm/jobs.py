@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 from rillet.llm import (byte_bpe, chat_format, decontaminate, jaccard_join, language_id, personal_data, quality,
                         substring_dedup, token_alignment, vector_dedup, warc, whitening, word_bpe)
@@ -128,7 +129,7 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(returnType=StringType())
 def _sha256_of_ids(ids: pa.Array) -> pa.Array:
     """The digest of each list of ids, written as little-endian unsigned 32-bit integers."""
     flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
