@@ -16,7 +16,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timekeys import epoch_micros, utc_day
@@ -24,6 +24,7 @@ from rillet.operators.aggregates import (chained_agg, distinct_rows, extreme_by,
                                          global_apply, global_combine, group_reduce, hit_ratio_expr,
                                          multi_agg)
 from rillet.operators.iterate import bulk_iterate
+from rillet.operators.scans import bucketed_sessions
 from rillet.operators.transforms import split_tags
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
@@ -367,25 +368,88 @@ def edit_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return edit_routes(_edits(spark, base_dir))
 
 
-def collaboration_core(edits: DataFrame, least: int = 3) -> DataFrame:
-    """The densely edited part of the wiki: users who edited at least ``least`` titles, and titles
-    edited by at least ``least`` users, counting only users and titles that stay themselves.
+def drop_weak_links(links: DataFrame, user: list[str], page: list[str], least: int) -> DataFrame:
+    """The largest part of a table of links in which every user has at least ``least`` pages and every page
+    at least ``least`` users, with these counts as ``pages`` and ``users``.
 
-    Dropping a user may leave a title with too few, and the other way round, so both are dropped in
-    rounds until all that remain have enough.  Returns each remaining (``user``, ``title``) pair with
-    ``titles`` of the user and ``users`` of the title.  Edits without a user or title don't count."""
-    enough = (F.col("titles") >= least) & (F.col("users") >= least)
+    Dropping a user may leave a page with too few, and the other way round, so both are dropped in rounds
+    until all that remain have enough."""
+    enough = (F.col("pages") >= least) & (F.col("users") >= least)
 
     def drop_weak(pairs: DataFrame, _: int) -> DataFrame:
-        kept = pairs.where(enough).select("user", "title")
-        return (kept.join(kept.groupBy("user").agg(F.count("title").alias("titles")), "user")
-                .join(kept.groupBy("title").agg(F.count("user").alias("users")), "title")
-                .select("user", "title", "titles", "users"))
+        kept = pairs.where(enough).select(*user, *page)
+        return (kept.join(kept.groupBy(*user).agg(F.count(F.lit(1)).alias("pages")), user)
+                .join(kept.groupBy(*page).agg(F.count(F.lit(1)).alias("users")), page))
 
-    pairs = (edits.select("user", "title").dropna().distinct()
-             .withColumns({"titles": F.lit(least), "users": F.lit(least)}))
+    pairs = links.select(*user, *page).dropna().distinct().withColumns({"pages": F.lit(least), "users": F.lit(least)})
     return bulk_iterate(pairs, drop_weak, sys.maxsize, terminate=lambda left: left.where(~enough))
 
 
+def collaboration_core(edits: DataFrame, least: int = 3) -> DataFrame:
+    """The densely edited part of the wiki: users who edited at least ``least`` titles, and titles
+    edited by at least ``least`` users, counting only users and titles that stay themselves.  Returns each
+    remaining (``user``, ``title``) pair with ``titles`` of the user and ``users`` of the title.  Edits
+    without a user or title don't count."""
+    core = drop_weak_links(edits, ["user"], ["title"], least)
+    return core.select("user", "title", F.col("pages").alias("titles"), "users")
+
+
 def collaboration_core_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return collaboration_core(_edits(spark, base_dir))
+
+
+def editor_page_core_job(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
+    """The same for pages as they are told apart on the wiki, by channel and title: the editors and pages to
+    look at for topics with a real community."""
+    return drop_weak_links(_edits(spark, base_dir), ["user"], ["channel", "title"], least).select("user", "channel", "title")
+
+
+EDITOR_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, "user", ts, channel, title, byte_diff FROM edit_events),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY "user" ORDER BY ts, edit_id) > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS opens FROM e),
+s AS (SELECT *, SUM(opens) OVER (PARTITION BY "user" ORDER BY ts, edit_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT "user", MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS edits,
+       COUNT(DISTINCT (channel, title)) AS pages, CAST(SUM(byte_diff) AS BIGINT) AS bytes
+FROM s GROUP BY "user", session
+"""
+
+
+def editor_sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How editors work: their edits cut into sessions wherever more than the gap lies between two, with
+    the span, edits, pages and net bytes of each.  Sessions are numbered in time buckets, so a bot that never
+    pauses is still worked on by many tasks."""
+    minute = 60_000_000
+    d = distinct_edits(edits, ["user", "ts", "channel", "title", "byte_diff"]).withColumn("at", epoch_micros("ts"))
+    numbered = bucketed_sessions(d, ["user"], "at", ["edit_id"], gap_minutes * minute, 60 * minute, "session")
+    return numbered.groupBy("user", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("edits"),
+        F.count_distinct(F.struct("channel", "title")).alias("pages"),
+        F.sum(F.col("byte_diff").cast("bigint")).alias("bytes")).drop("session")
+
+
+def editor_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return editor_sessions(_edits(spark, base_dir))
+
+
+DAILY_TOP_PAGES_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, channel, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, title, "user" FROM edit_events),
+c AS (SELECT channel, day, title, COUNT(*) AS edits, COUNT(DISTINCT "user") AS editors FROM e GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel, day ORDER BY edits DESC, title) AS rank FROM c)
+SELECT channel, day, CAST(rank AS INTEGER) AS rank, title, edits, editors FROM r WHERE rank <= 10
+"""
+
+
+def daily_top_pages(edits: DataFrame, most: int = 10) -> DataFrame:
+    """The most edited titles of each channel and UTC day, ranked by edits and then by title.  Spark keeps
+    only ``most`` titles of a channel and day in each task before it ranks them together."""
+    d = distinct_edits(edits, ["channel", "ts", "title", "user"])
+    counts = d.groupBy("channel", utc_day("ts").alias("day"), "title").agg(
+        F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"))
+    rank = F.row_number().over(Window.partitionBy("channel", "day").orderBy(F.desc("edits"), "title"))
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= most)
+            .select("channel", "day", "rank", "title", "edits", "editors"))
+
+
+def daily_top_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_top_pages(_edits(spark, base_dir))

@@ -1,4 +1,4 @@
-"""Joins of two event kinds by key within shared time windows."""
+"""Two kinds of events per key: joined within shared time windows, or kept as current profiles."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillet.operators.joins import time_window_join
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import land
+from rillet.streaming.runner import finish_partial_aggregate, land, run_partial_aggregate
 
 CLICK_PURCHASE_JOIN_SQL = """
 SELECT c.user_id, c.event_id AS click_id, p.event_id AS purchase_id, c.ts AS click_ts, p.ts AS purchase_ts
@@ -55,3 +55,29 @@ def grade_salary_join_job(spark: SparkSession, base_dir: str, work_dir: str | No
     grades = stream_table(spark, base_dir, "grade_events")
     salaries = stream_table(spark, base_dir, "salary_events")
     return land(grade_salary_join(grades, salaries), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
+
+
+STAFF_PROFILES_SQL = """
+WITH g AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY ingest_ts DESC, seq DESC) AS n FROM grade_events),
+s AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY ingest_ts DESC, seq DESC) AS n FROM salary_events)
+SELECT COALESCE(g.name, s.name) AS name, g.grade, g.ingest_ts AS grade_at, s.salary, s.ingest_ts AS salary_at
+FROM (SELECT * FROM g WHERE n = 1) g FULL JOIN (SELECT * FROM s WHERE n = 1) s ON g.name = s.name
+"""
+
+
+def staff_profiles_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                       trigger: dict | None = None, files_at_once: int = 64) -> DataFrame:
+    """Each person's current grade and salary, kept from two streams that come in their own time.
+
+    Both streams add the latest row of each name they bring to a table of changes, and the profile takes the
+    greatest of each side.  So it does not depend on the order of delivery or on restarts, and a side that
+    has not come yet is null."""
+    work = work_dir or scratch_path(spark, "staff_profiles")
+    sides = []
+    for kind in ("grade", "salary"):
+        rows = stream_table(spark, base_dir, f"{kind}_events", files_at_once)
+        run_partial_aggregate(rows, ["name"], {"latest": F.max(F.struct("ingest_ts", "seq", kind))},
+                              f"{work}/{kind}", f"{work}/{kind}-checkpoint", trigger)
+        latest = finish_partial_aggregate(spark, f"{work}/{kind}", ["name"], {"latest": F.max("latest")})
+        sides.append(latest.select("name", F.col(f"latest.{kind}").alias(kind), F.col("latest.ingest_ts").alias(f"{kind}_at")))
+    return sides[0].join(sides[1], "name", "full")

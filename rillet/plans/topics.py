@@ -18,7 +18,7 @@ from rillet.session import scratch_path
 from rillet.sources.cells import cell_writer, ensure_cell_table, read_cells, to_cells
 from rillet.sources.queue import RECORD_IDENTITY, distinct_records
 from rillet.sources.tables import stream_table
-from rillet.streaming.runner import (finish_partial_aggregate, land, read_batch_folders, run_idempotent,
+from rillet.streaming.runner import (finish_partial_aggregate, land, last_batch, read_batch_folders, run_idempotent,
                                      run_partial_aggregate, run_routes)
 
 DEFAULT_PREFIX = "PREFIX:"
@@ -164,3 +164,30 @@ def message_cells_job(spark: SparkSession, base_dir: str, work_dir: str | None =
                      F.struct("ingest_ts", "topic", "kafka_partition", "msg_offset"))
     run_idempotent(cells, cell_writer(work), f"{work}/checkpoint", trigger)
     return read_cells(spark, work)
+
+
+TOPIC_LATEST_VALUES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY topic, msg_key ORDER BY ingest_ts DESC, kafka_partition DESC, msg_offset DESC) AS n
+           FROM topic_messages WHERE msg_key IS NOT NULL)
+SELECT topic, msg_key, value, ingest_ts AS updated_at FROM r WHERE n = 1 AND value IS NOT NULL
+"""
+
+
+def topic_latest_values_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                            trigger: dict | None = None, files_at_once: int = 64) -> DataFrame:
+    """The current value of every message key, as a compacted topic would hold it; a null value deletes
+    its key.
+
+    Each micro-batch adds the latest record of every key it touches, deletions too, and the greatest
+    position wins when the table is read, so old records read again change nothing.  The merged table of
+    current values is written to ``<work>/current``, a new version for each run."""
+    work = work_dir or scratch_path(spark, "topic_latest_values")
+    records = stream_table(spark, base_dir, "topic_messages", files_at_once).filter(F.col("msg_key").isNotNull())
+    keys, latest = ["topic", "msg_key"], F.struct("ingest_ts", "kafka_partition", "msg_offset", "value")
+    run_partial_aggregate(records, keys, {"latest": F.max(latest)}, f"{work}/changes", f"{work}/checkpoint", trigger)
+    merged = finish_partial_aggregate(spark, f"{work}/changes", keys, {"latest": F.max("latest")})
+    current = merged.filter(F.col("latest.value").isNotNull()).select(
+        *keys, F.col("latest.value").alias("value"), F.col("latest.ingest_ts").alias("updated_at"))
+    version = f"{work}/current/version={last_batch(spark, f'{work}/changes')}"
+    current.write.mode("overwrite").parquet(version)
+    return spark.read.schema(current.schema).parquet(version)

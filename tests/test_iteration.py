@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rillet.operators.iterate import bulk_iterate, feedback_iterate
-from rillet.plans.edits import collaboration_core
+from rillet.plans.edits import collaboration_core, drop_weak_links, editor_page_core_job
 from rillet.plans.estimates import iterate_pi, pi_estimate
 from rillet.plans.pairs import fibonacci_steps
 
@@ -95,3 +95,15 @@ def test_collaboration_core_matches_brute_force(spark):
         want = brute_core({r for r in rows if None not in r}, least)
         assert len(got) == len(want) > 0 and set(got) == want
     assert collaboration_core(edits.limit(0)).isEmpty()
+
+
+def test_core_tells_pages_apart_by_channel_and_title(spark, data_root):
+    draw = random.Random(5)
+    rows = [(f"u{int(draw.triangular(0, 25, 0))}", f"c{draw.randrange(2)}", f"t{int(draw.triangular(0, 20, 0))}") for _ in range(400)]
+    edits = spark.createDataFrame(rows, "user string, channel string, title string")
+    want = {(u, *page) for u, page, _, _ in brute_core({(u, (c, t)) for u, c, t in rows}, 4)}
+    got = [tuple(r) for r in drop_weak_links(edits, ["user"], ["channel", "title"], 4).select("user", "channel", "title").collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+    given = spark.read.parquet(f"{data_root}/odd/edit_events.parquet").select("user", "channel", "title").collect()
+    want = {(u, *page) for u, page, _, _ in brute_core({(r["user"], (r["channel"], r["title"])) for r in given}, 5)}
+    assert {tuple(r) for r in editor_page_core_job(spark, f"{data_root}/odd").collect()} == want
