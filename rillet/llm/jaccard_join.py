@@ -159,16 +159,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the position of the first set it reaches by links; exact.
-
-    Every set is first compared with the first one, which settles most blocks of near copies; the
-    tree then looks only at pairs that are not yet in one group."""
+    """For each set the position of the first set it reaches by links; exact."""
     group = np.arange(len(sets))
-    for i in range(1, len(sets)):
-        if similar(sets[0], sets[i], percent):
-            group[i] = 0
-    if group.any():
-        SignatureTree(sets, percent).link(group)
+    SignatureTree(sets, percent).link(group)
     return group
 
 
