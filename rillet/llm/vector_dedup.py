@@ -4,7 +4,8 @@ Equal vectors of a label are collapsed to one first.  The others are dealt to sh
 size; each task indexes one shard in a graph and asks it for the neighbours of every vector of
 another shard, so that all pairs of shards of a label are covered.  Before a graph is used, a sample
 of its own vectors is compared with a full scan, and the search beam is widened until the sample's
-recall is high enough.  Every hit is checked by its cosine in double precision.
+recall is high enough; a shard whose graph can't reach it is compared in full.  Every hit is checked by
+its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from rillet.session import scratch_path
 SHARD_ROWS = 1 << 14
 #: Links per vector in the upper layers and in the lowest one, and the beam of an insertion.
 LINKS, LOW_LINKS, BUILD_BEAM = 12, 24, 32
-AUDITED, RECALL = 64, 0.98
+#: Vectors whose neighbours are counted, and how many of those that have some are audited.
+TRIED, AUDITED, RECALL = 1024, 64, 0.98
 
 _FOUND = "vec_id long, links long, linked_id long"
 
@@ -195,7 +197,10 @@ class Graph:
 
     def within(self, vector: np.ndarray, threshold: float, beam: int) -> np.ndarray:
         """All vectors found with a cosine of at least ``threshold``.  The beam is doubled until it
-        also holds a vector below the threshold, so a large group is not cut off."""
+        also holds a vector below the threshold, so a large group is not cut off.  Without a beam, all
+        vectors are compared."""
+        if not beam:
+            return np.flatnonzero(self.unit @ vector >= threshold)
         quick, at = vector.astype(np.float32), np.array([self.entry])
         for layer in range(int(self.height[self.entry]), 0, -1):
             at, _ = self._search(quick, at, 1, layer)
@@ -208,11 +213,15 @@ class Graph:
         return at[self.unit[at] @ vector >= threshold]
 
     def audited_beam(self, threshold: float) -> int:
-        """The smallest beam, by doubling, with which a sample finds ``RECALL`` of its neighbours."""
-        sample = np.unique(np.linspace(0, len(self.unit) - 1, AUDITED).astype(int))
-        true = (self.unit[sample] @ self.unit.T >= threshold).sum()
+        """The smallest beam, by doubling, with which vectors that have neighbours find ``RECALL`` of them,
+        not counting themselves; 0 if none is wide enough."""
+        sample = np.unique(np.linspace(0, len(self.unit) - 1, TRIED).astype(int))
+        others = np.concatenate([(self.unit[part] @ self.unit.T >= threshold).sum(axis=1) - 1
+                                 for part in np.array_split(sample, 16)])
+        sample, others = sample[others > 0][:AUDITED], others[others > 0][:AUDITED]
         beam = BUILD_BEAM
-        while beam < len(self.unit) and sum(
-                len(self.within(self.unit[k], threshold, beam)) for k in sample) < RECALL * true:
+        while sum(len(self.within(self.unit[k], threshold, beam)) - 1 for k in sample) < RECALL * others.sum():
+            if beam >= len(self.unit):
+                return 0
             beam *= 2
         return beam

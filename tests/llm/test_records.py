@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.chat_format import format_chats, read_chats
 from rillet.llm.jobs import chats
-from rillet.llm.vector_dedup import link_vectors
+from rillet.llm.vector_dedup import Graph, link_units, link_vectors
 from rillet.llm.warc import archive_pages, archived_pages, read_archive
 from rillet.session import scratch_path
 
@@ -76,3 +76,18 @@ def test_archives_come_back(spark):
     assert read_archive(spark, path, payload=False).where("record_type = 'revisit'").count() == 3
     archive_pages(pages.limit(0), f"{path}-empty")
     assert read_archive(spark, f"{path}-empty").count() == 0
+
+
+def test_vectors_that_a_graph_cannot_reach_are_compared_in_full(monkeypatch):
+    draw = np.random.default_rng(7)
+    unit = draw.normal(size=(500, 16))
+    unit[400:] = unit[:100] + 0.05 * draw.normal(size=(100, 16))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    links, _ = link_units(unit, 500, np.ones(500, np.int64), 0.93)
+    assert links.sum() >= 0.98 * want.sum() > 0
+    # A graph whose vectors have lost all their links finds only where it starts.
+    insert = Graph.__init__
+    monkeypatch.setattr(Graph, "__init__", lambda self, unit: (insert(self, unit), [layer.fill(-1) for layer in self.layers])[0])
+    links, _ = link_units(unit, 500, np.ones(500, np.int64), 0.93)
+    assert links.tolist() == want.tolist()
