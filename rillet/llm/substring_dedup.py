@@ -4,7 +4,8 @@ Every window of ``size`` consecutive words has a *minimiser*, the smallest coded
 words inside it.  Consecutive windows of a document mostly share one, so they travel together as one
 packed string (a super-k-mer) to the bucket of that minimiser instead of one by one.  Equal windows
 have equal minimisers and therefore meet in one bucket, where sorting them shows which document has
-each window first.
+each window first.  Equal strings go there once, for the first document that has them, however many
+copies of a passage there are; the other documents with such a string repeat all of it.
 
 A window can only repeat if its minimiser occurs in another document as well.  So the codes of all
 minimisers are compared first, and only windows around shared ones are packed: most texts are
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from rillet.llm.wordcodes import Words, mix, sequence_codes, slices, split_words
 
@@ -28,8 +29,10 @@ MINIMISER_WORDS = 5
 SORT_BYTES = 1 << 23
 SECOND_STEP = 0xC2B2AE3D27D4EB4F
 
-_PACKED = "minimiser long, doc_id long, version int, at int, words binary"
-_RANGES = "doc_id long, version int, begin int, end int"
+_PACKED = "minimiser long, doc_id long, version int, at int, count int, words binary"
+#: Two hashes that stand for the words of a packed string, beside its minimiser.
+_STRING = ["minimiser", "code", "check"]
+_RANGES = "minimiser long, code long, check int, first long, begin int, end int"
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -43,17 +46,26 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     Rows that share a doc_id don't affect each other."""
     texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"),
                              F.col("text").cast("string"))
-    alike = Window.partitionBy("minimiser")
-    shared = (texts.select("doc_id", "text").where("doc_id is not null and text is not null")
-              .mapInArrow(lambda batches: _minimisers(batches, size), "minimiser long, doc_id long")
-              .withColumns({"low": F.min("doc_id").over(alike), "high": F.max("doc_id").over(alike)})
-              .where("low < high").groupBy("doc_id").agg(F.collect_list("minimiser").alias("minimisers")))
-    # Both joins read the texts by doc_id, so Spark shuffles them once for the two.
-    repeated = (texts.join(shared, "doc_id", "left")
-                .mapInArrow(lambda batches: _pack(batches, size), _PACKED)
-                .repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
-                .mapInArrow(lambda batches: _repeated(batches, size), _RANGES)
-                .groupBy("doc_id").agg(F.collect_list(F.struct("version", "begin", "end")).alias("ranges")))
+    found = texts.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(
+        lambda batches: _minimisers(batches, size), "minimiser long, doc_id long")
+    several = found.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = (found.join(several.select("minimiser"), "minimiser")
+              .groupBy("doc_id").agg(F.collect_list("minimiser").alias("minimisers")))
+    # The joins read the texts by doc_id, so Spark shuffles them once for all.
+    packed = (texts.join(shared, "doc_id", "left").mapInArrow(lambda batches: _pack(batches, size), _PACKED)
+              .withColumns({"code": F.xxhash64("words"), "check": F.hash("words")}))
+    ranges = (packed.groupBy(*_STRING, "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .select(*_STRING, "first", (F.col("first") < F.col("last")).alias("copied"), "words")
+              .repartition("minimiser").sortWithinPartitions("minimiser", "first")
+              .mapInArrow(lambda batches: _repeated(batches, size), _RANGES))
+    # The row without words of a string is for its later documents, the other rows are for its first one.
+    later = F.col("doc_id") > F.col("first")
+    repeated = (packed.select(*_STRING, "doc_id", "version", "at", "count").join(ranges, _STRING)
+                .where(later == (F.col("end") == 0))
+                .select("doc_id", F.struct("version", (F.col("at") + F.col("begin")).alias("begin"),
+                                           (F.col("at") + F.when(later, F.col("count")).otherwise(F.col("end"))).alias("end"))
+                        .alias("range"))
+                .groupBy("doc_id").agg(F.collect_list("range").alias("ranges")))
     return (texts.join(repeated, "doc_id", "left")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
@@ -128,19 +140,21 @@ def _super_kmers(batch: pa.RecordBatch, words: Words, windows: np.ndarray, row:
     rows = pa.array(row[opens])
     return pa.record_batch([
         pa.array(least[opens].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
-        pa.array((first - words.first[row[opens]]).astype(np.int32)), pa.array(packed, pa.binary())],
-        ["minimiser", "doc_id", "version", "at", "words"])
+        pa.array((first - words.first[row[opens]]).astype(np.int32)), pa.array((last - first).astype(np.int32)),
+        pa.array(packed, pa.binary())],
+        ["minimiser", "doc_id", "version", "at", "count", "words"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Word ranges covered by windows that a smaller document has.
+    """The word ranges of each string covered by windows that a smaller document has, and a range without
+    words for each string that several documents have.
 
-    Rows come sorted by minimiser and document.  They are sorted by window in chunks; where one
+    Rows come sorted by minimiser and first document.  They are sorted by window in chunks; where one
     minimiser's rows run over a chunk's end, the windows seen so far are kept as 16-byte codes with
     the first document of each, so memory holds no more than the distinct windows of one minimiser."""
     seen = _Seen()
     for batch in batches:
-        for part in slices(batch, 4, SORT_BYTES):
+        for part in slices(batch, 5, SORT_BYTES):
             yield seen.ranges(part, size)
 
 
@@ -152,9 +166,8 @@ class _Seen:
         self.codes, self.docs = np.zeros(0, "V16"), np.zeros(0, np.int64)
 
     def ranges(self, batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-        minimiser, doc, version, at = (np.asarray(batch.column(k)) for k in range(4))
-        words = split_words(batch.column(4).cast(pa.string()))
-        count = np.diff(words.first)
+        minimiser, doc = np.asarray(batch.column(0)), np.asarray(batch.column(3))
+        words = split_words(batch.column(5).cast(pa.string()))
         start = np.flatnonzero(words.row[:max(0, len(words.row) - size + 1)] == words.row[size - 1:])
         row = words.row[start]
         codes = np.empty((len(start), 2), np.uint64)
@@ -184,16 +197,18 @@ class _Seen:
         self.docs = docs[group[of_last]]
 
         hit = np.flatnonzero(first[len(kept):] < own)
-        begin = at[row[hit]] + (start[hit] - words.first[row[hit]])
+        begin = start[hit] - words.first[row[hit]]
         joins = np.zeros(len(hit), bool)
         joins[1:] = (row[hit][1:] == row[hit][:-1]) & (begin[1:] == begin[:-1] + 1)
         opens = np.flatnonzero(~joins)
         closes = np.concatenate([opens[1:], [len(hit)]])[:len(opens)] - 1
-        rows = row[hit][opens]
-        return pa.record_batch([pa.array(doc[rows]), pa.array(version[rows]),
-                                pa.array(begin[opens].astype(np.int32)),
-                                pa.array((begin[closes] + size).astype(np.int32))],
-                               ["doc_id", "version", "begin", "end"])
+        copied = np.flatnonzero(batch.column(4).to_numpy(zero_copy_only=False))
+        none = np.zeros(len(copied), np.int64)
+        rows = pa.array(np.concatenate([row[hit][opens], copied]))
+        return pa.record_batch([*(batch.column(k).take(rows) for k in range(4)),
+                                pa.array(np.concatenate([begin[opens], none]).astype(np.int32)),
+                                pa.array(np.concatenate([begin[closes] + size, none]).astype(np.int32))],
+                               [*_STRING, "first", "begin", "end"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
