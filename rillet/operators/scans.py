@@ -107,3 +107,20 @@ def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ensure_lineage_dir(df.sparkSession)
     bucketed = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(name, F.spark_partition_id())
     return bucketed.checkpoint(eager=True)
+
+
+def bucketed_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+                    value: Column, name: str) -> DataFrame:
+    """Add the latest non-null ``value`` per key along ``order``, this row included: the walk behind an
+    as-of join, once both sides are in one table and only one of them has the value.
+
+    A row takes it from its own bucket, or else from the last earlier bucket that has one."""
+    inner = Window.partitionBy(*keys, bucket).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn("_value", value)
+    summary = rows.groupBy(*keys, bucket).agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*_cols(order)))).alias("_newest"))
+    before = Window.partitionBy(*keys).orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, bucket, F.last("_newest", ignorenulls=True).over(before).alias("_carried"))
+    return (rows.withColumn("_local", F.last("_value", ignorenulls=True).over(inner))
+            .join(summary, [*keys, bucket], "left")
+            .withColumn(name, F.coalesce("_local", "_carried")).drop("_value", "_local", "_carried"))

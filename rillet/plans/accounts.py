@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.operators.scans import bucketed_running_sum
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
@@ -77,3 +78,35 @@ def account_insert_job(spark: SparkSession, base_dir: str, table: str | None = N
     path = table or scratch_path(spark, "account_insert")
     insert_accounts(read_table(spark, base_dir, "account_rows"), path)
     return read_accounts(spark, path, view="accounts_inserted")
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH v AS (
+  SELECT id, 0 AS version, name, password, NULL::TIMESTAMPTZ AS valid_from FROM account_rows
+  UNION ALL
+  SELECT u.id, row_number() OVER (PARTITION BY u.id ORDER BY u.updated_at, u.upd_seq), u.name, u.password, u.updated_at
+  FROM account_updates u SEMI JOIN account_rows a ON a.id = u.id)
+SELECT id, CAST(version AS INTEGER) AS version, name, password, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to
+FROM v
+"""
+
+
+def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version that each account has had, with the time from which and up to which it was valid.
+
+    Version 0 is the account as first stored; each change makes the next version, in order of
+    ``updated_at`` and ``upd_seq``, even if it changes nothing.  Changes to accounts that don't exist are
+    ignored.  Versions are numbered a day at a time, so an account that a machine keeps changing is
+    shared between tasks; a version ends when the one numbered after it begins."""
+    known = updates.join(accounts.select("id").distinct(), "id", "left_semi").withColumn("day", F.to_date("updated_at"))
+    numbered = bucketed_running_sum(known, ["id"], ["updated_at", "upd_seq"], "day", F.lit(1), "version")
+    changed = numbered.select("id", F.col("version").cast("int"), "name", "password", F.col("updated_at").alias("valid_from"))
+    first = accounts.select("id", F.lit(0).alias("version"), "name", "password", F.lit(None).cast("timestamp").alias("valid_from"))
+    ends = changed.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return first.unionByName(changed).join(ends, ["id", "version"], "left").select(
+        "id", "version", "name", "password", "valid_from", "valid_to")
+
+
+def account_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_history(read_table(spark, base_dir, "account_rows"), read_table(spark, base_dir, "account_updates"))

@@ -453,3 +453,39 @@ def daily_top_pages(edits: DataFrame, most: int = 10) -> DataFrame:
 
 def daily_top_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_top_pages(_edits(spark, base_dir))
+
+
+EDIT_SPIKES_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, channel, time_bucket(INTERVAL 1 HOUR, ts) AS hour FROM edit_events),
+c AS (SELECT channel, hour, COUNT(*) AS edits FROM e GROUP BY ALL),
+h AS (SELECT channel, UNNEST(generate_series(MIN(hour), MAX(hour), INTERVAL 1 HOUR)) AS hour FROM c GROUP BY channel),
+d AS (SELECT h.channel, h.hour, COALESCE(c.edits, 0) AS edits,
+             row_number() OVER (PARTITION BY h.channel ORDER BY h.hour) AS place
+      FROM h LEFT JOIN c ON c.channel = h.channel AND c.hour = h.hour),
+u AS (SELECT *, CASE WHEN place > 24 THEN AVG(edits) OVER (
+                PARTITION BY channel ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) END AS usual FROM d)
+SELECT channel, hour, edits, usual, COALESCE(edits > 3 * usual, false) AS spike FROM u
+"""
+
+
+def edit_spikes(edits: DataFrame, hours: int = 24, times: float = 3) -> DataFrame:
+    """Edits of every channel and hour, beside the usual number: the mean of the ``hours`` before.  An hour
+    with more than ``times`` as many is a spike.  Hours without edits count as 0; where a channel has no full
+    span of hours behind it yet, the usual number is null and nothing is a spike.
+
+    Only hourly counts are filled up and walked, so their number follows time, not edits."""
+    hour = 3_600_000_000
+    d = distinct_edits(edits, ["channel", "ts"]).select("channel", F.floor(epoch_micros("ts") / hour).alias("at"))
+    counts = d.groupBy("channel", "at").agg(F.count(F.lit(1)).alias("edits"))
+    span = counts.groupBy("channel").agg(F.explode(F.sequence(F.min("at"), F.max("at"))).alias("at"))
+    by_hour = Window.partitionBy("channel").orderBy("at")
+    before = by_hour.rowsBetween(-hours, -1)
+    filled = span.join(counts, ["channel", "at"], "left").select("channel", "at", F.coalesce("edits", F.lit(0)).alias("edits"))
+    usual = F.when(F.count("edits").over(before) == hours, F.avg("edits").over(before))
+    return filled.withColumn("usual", usual).select(
+        "channel", F.timestamp_micros(F.col("at") * hour).alias("hour"), "edits", "usual",
+        F.coalesce(F.col("edits") > F.col("usual") * times, F.lit(False)).alias("spike"))
+
+
+def edit_spikes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return edit_spikes(_edits(spark, base_dir))

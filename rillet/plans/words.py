@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import explode_whitespace_tokens, explode_words
@@ -216,3 +216,35 @@ def sliding_word_count(lines: DataFrame, time: str = "ts", size: str = "5 second
 
 def sliding_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sliding_word_count(read_table(spark, base_dir, "text_lines"))
+
+
+FILE_KEYWORDS_SQL = """
+WITH w AS (SELECT file, UNNEST(regexp_split_to_array(lower(line), '[^a-z0-9_]+')) AS word FROM text_lines),
+c AS (SELECT file, word, COUNT(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+f AS (SELECT word, COUNT(*) AS files FROM c GROUP BY word),
+n AS (SELECT COUNT(DISTINCT file) AS files FROM text_lines),
+s AS (SELECT c.file, c.word, c.count, round(c.count * ln(n.files / f.files), 6) AS score
+      FROM c JOIN f ON f.word = c.word, n WHERE f.files < n.files),
+r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank FROM s)
+SELECT file, CAST(rank AS INTEGER) AS rank, word, count, score FROM r WHERE rank <= 10
+"""
+
+
+def file_keywords(lines: DataFrame, most: int = 10) -> DataFrame:
+    """The words that tell each file apart from the others, best first: those that it has often and few
+    other files have at all (tf-idf).  Words that every file has tell nothing and are left out.
+
+    Counting comes first, so all later steps see a word once for each file.  Each task keeps only the best
+    ``most`` words of a file before they are ranked together."""
+    counts = explode_words(lines, "line", keep=["file"]).groupBy("file", "word").agg(F.count(F.lit(1)).alias("count"))
+    holders = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+               .withColumn("files", lines.agg(F.count_distinct("file")).scalar()).where("holders < files"))
+    scored = counts.join(holders, "word").withColumn(
+        "score", F.round(F.col("count") * F.ln(F.col("files") / F.col("holders")), 6))
+    rank = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("score"), "word"))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= most)
+            .select("file", "rank", "word", "count", "score"))
+
+
+def file_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return file_keywords(read_table(spark, base_dir, "text_lines"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from rillet.operators.joins import interval_join, session_join
-from rillet.operators.scans import bucketed_sessions
+from rillet.operators.scans import bucketed_latest, bucketed_sessions
 from rillet.plans.elements import element_value_changes
 from rillet.plans.orders import running_order_totals
 
@@ -157,3 +157,16 @@ def test_session_join_range_buckets_with_a_burst(spark):
     by_time = session_join(left, right, 5_000, bucket_ms=7_000).collect()
     key = lambda r: (r["key"], r["left_value"] or "", r["right_value"] or "", r["left_ts"], r["right_ts"])
     assert sorted(map(key, by_range)) == sorted(map(key, by_time))
+
+
+def test_latest_value_of_a_hot_key(spark):
+    rows = [r for r in elements(900, 7) if r[1] is not None]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("bucket", F.floor(F.col("ts_ms") / 7_000))
+    got = {r["seq"]: r["latest"] for r in bucketed_latest(
+        df, ["key"], ["ts_ms", "seq"], "bucket", F.when(F.col("seq") % 5 == 0, F.col("value")), "latest").collect()}
+    want, latest = {}, {}
+    for seq, key, value, *_ in sorted(rows, key=lambda r: (r[3], r[0])):
+        if seq % 5 == 0 and value is not None:
+            latest[key] = value
+        want[seq] = latest.get(key)
+    assert got == want
