@@ -4,13 +4,7 @@ returns short digests of what the operators make, so that results can be compare
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType
 
 from rillet.llm import (byte_bpe, chat_format, decontaminate, jaccard_join, language_id, personal_data, quality,
                         substring_dedup, token_alignment, vector_dedup, warc, whitening, word_bpe)
@@ -61,7 +55,7 @@ def word_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document with a BPE over lower-case words and decode it again."""
     path = byte_bpe.default_vocabulary(WORD_TOKENIZER)
     decoded = word_bpe.decode_words(word_bpe.encode_words(read_table(spark, base_dir, "documents"), path), path)
-    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), _sha256_of_ids("tokens").alias("ids_sha256"),
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
@@ -127,11 +121,3 @@ def page_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
-
-
-@F.arrow_udf(returnType=StringType())
-def _sha256_of_ids(ids: pa.Array) -> pa.Array:
-    """The digest of each list of ids, written as little-endian unsigned 32-bit integers."""
-    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-    ends = np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)).tolist()
-    return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip([0, *ends], ends)], pa.string())

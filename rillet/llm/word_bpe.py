@@ -14,10 +14,11 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
@@ -29,9 +30,11 @@ from rillet.llm.wordcodes import slices
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Encoded words that a task remembers, about.
 REMEMBERED = 1 << 19
-#: Words that are merged side by side, and the most bytes of these and of words that are guessed:
-#: work on several words at once takes as many steps as the longest of them.
-MERGED, LONG_WORD = 4096, 256
+#: Symbols of words that are merged side by side, and the most bytes of these words and of words that
+#: are guessed: work on several words at once takes as many steps as the longest of them.
+MERGED, LONG_WORD = 1 << 16, 256
+#: Bytes of text that a task takes at once, about: all their words are Python objects for a while.
+TEXT_BYTES = 1 << 19
 NEVER = np.iinfo(np.int64).max
 
 
@@ -58,21 +61,26 @@ class Merges:
         self.size = max(vocabulary.values()) + 1
         self.rank = np.full(self.size, -1, np.int64)
         self.left, self.right = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
-        self.pairs: dict[tuple[int, int], tuple[int, int]] = {}
+        pairs: dict[int, tuple[int, int]] = {}
         for rank, (a, b) in enumerate(merges):
             one, two, whole = vocabulary[a], vocabulary[b], vocabulary[a + b]
-            self.pairs.setdefault((one, two), (rank, whole))
+            pairs.setdefault(one * self.size + two, (rank, whole))
             if self.rank[whole] < 0:
                 self.rank[whole], self.left[whole], self.right[whole] = rank, one, two
-        keys = np.array([a * self.size + b for a, b in self.pairs], np.int64)
+        keys = np.array(list(pairs), np.int64)
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.ranks, self.wholes = np.array(list(self.pairs.values()), np.int64).reshape(-1, 2)[order].T
+        self.ranks, self.wholes = np.array(list(pairs.values()), np.int64).reshape(-1, 2)[order].T.copy()
         # A token whose own parts would have merged otherwise never comes out of merging.
         made = np.flatnonzero(self.rank >= 0)
         self.sound = np.ones(self.size, bool)
         self.sound[made] = self.hold(self.left[made], self.right[made], self.rank[made])
 
+    @cached_property
+    def places(self) -> dict[int, int]:
+        """Where the merge of each pair stands in ``ranks`` and ``wholes``, for words merged one by one."""
+        return dict(zip(self.keys.tolist(), range(len(self.keys))))
+
     def _find(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of the merge of each pair (``NEVER`` if there is none) and its place in ``wholes``."""
         keys = a * self.size + b
@@ -109,13 +117,15 @@ class Merges:
         while order and len(words[order[-1]]) > LONG_WORD:
             k = order.pop()
             out[k] = np.array(self.merge(words[k]), np.int64)
-        for begin in range(0, len(order), MERGED):
-            mine = order[begin:begin + MERGED]
+        while order:
+            # The longest words that are left, as many as fit.
+            most = MERGED // max(1, len(words[order[-1]]))
+            mine, order = order[-most:], order[:-most]
             size = np.array([len(words[k]) for k in mine])
             symbols = np.zeros((len(mine), size[-1]), np.int64)
             symbols[np.arange(size[-1]) < size[:, None]] = np.fromiter((s for k in mine for s in words[k]), np.int64, size.sum())
             for k, row, left in zip(mine, symbols, self._merge_side_by_side(symbols, size).tolist()):
-                out[k] = row[:left]
+                out[k] = row[:left].copy()
         return out
 
     def _merge_side_by_side(self, symbols: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -149,22 +159,22 @@ class Merges:
         """Merge one long word; equal merges go from left to right."""
         after = [*range(1, len(symbols)), -1]
         before = [-1, *range(len(symbols) - 1)]
-        todo = [(*self.pairs[p], k) for k, p in enumerate(zip(symbols, symbols[1:])) if p in self.pairs]
-        todo = [(rank, k, whole) for rank, whole, k in todo]
+        todo = [(int(self.ranks[at]), k, at) for k, pair in enumerate(zip(symbols, symbols[1:]))
+                if (at := self.places.get(pair[0] * self.size + pair[1])) is not None]
         heapq.heapify(todo)
         symbols = list(symbols)
         while todo:
-            rank, k, whole = heapq.heappop(todo)
+            _, k, place = heapq.heappop(todo)
             second = after[k]
-            if symbols[k] < 0 or second < 0 or self.pairs.get((symbols[k], symbols[second])) != (rank, whole):
+            if symbols[k] < 0 or second < 0 or self.places.get(symbols[k] * self.size + symbols[second]) != place:
                 continue
-            symbols[k], symbols[second] = whole, -1
+            symbols[k], symbols[second] = int(self.wholes[place]), -1
             after[k] = after[second]
             if after[k] >= 0:
                 before[after[k]] = k
             for one, two in ((before[k], k), (k, after[k])):
-                if one >= 0 and two >= 0 and (found := self.pairs.get((symbols[one], symbols[two]))):
-                    heapq.heappush(todo, (found[0], one, found[1]))
+                if one >= 0 and two >= 0 and (at := self.places.get(symbols[one] * self.size + symbols[two])) is not None:
+                    heapq.heappush(todo, (int(self.ranks[at]), one, at))
         return [s for s in symbols if s >= 0]
 
 
@@ -222,12 +232,16 @@ class Prefixes:
 
 
 class WordEncoder:
-    """Turns texts into token ids, many texts at a time."""
+    """Turns texts into token ids, many texts at a time.
+
+    It is made once and sent to the tasks as it is: reading the definition takes many times the memory
+    of what is kept of it, all in arrays."""
 
     def __init__(self, definition: str) -> None:
         given = json.loads(definition)
         model = given["model"]
-        self.library = Tokenizer.from_str(definition)
+        library = Tokenizer.from_str(definition)
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.added = {t["content"]: t["id"] for t in given["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         end = model["end_of_word_suffix"] or ""
@@ -247,14 +261,15 @@ class WordEncoder:
     def _forget(self) -> None:
         """Start an empty memory: ``ids[begin[k]:begin[k] + count[k]]`` are the tokens of word ``k``."""
         self.known: dict[str, int] = {}
-        self.ids, self.begin, self.count = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids, self.begin, self.count = (np.zeros(0, np.int32) for _ in range(3))
         for token, number in self.added.items():
             self._remember([f"{token} "], np.array([number]), np.array([1]))
 
     def _remember(self, words: list[str], ids: np.ndarray, count: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])
-        self.ids, self.count = np.concatenate([self.ids, ids]), np.concatenate([self.count, count])
+        begin = len(self.ids) + np.cumsum(count) - count
+        self.ids, self.begin, self.count = (np.concatenate([old, new.astype(np.int32)]) for old, new in (
+            (self.ids, ids), (self.begin, begin), (self.count, count)))
 
     def words(self, text: str) -> list[str]:
         """The words of a text in lower case.  An added token stands by itself, marked by a space."""
@@ -267,7 +282,7 @@ class WordEncoder:
         if not text.isascii():
             if not all(map(_assigned, set(text))):
                 byte = byte_characters()
-                found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+                found = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
                 return [bytes(byte[c] for c in word).decode() for word, _ in found]
             # Capital sigma has one small form here, wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
@@ -302,12 +317,15 @@ class WordEncoder:
         wrong[owner[border[~self.merges.hold(pairs // self.merges.size, pairs % self.merges.size)[which]]]] = True
         if not wrong.any():
             return ids, count
-        parts = np.split(ids, np.cumsum(count)[:-1])
         failed = np.flatnonzero(wrong).tolist()
         bytewise = [[*map(self.inner.__getitem__, raw[k][:-1]), self.last[raw[k][-1]]] for k in failed]
-        for k, merged in zip(failed, self.merges.merge_all(bytewise)):
-            parts[k] = merged
-        return np.concatenate(parts), np.array([len(p) for p in parts])
+        merged = self.merges.merge_all(bytewise)
+        guessed = ids[~wrong[owner]]
+        count[failed] = [len(m) for m in merged]
+        mended = np.repeat(wrong, count)
+        ids = np.empty(len(mended), np.int64)
+        ids[mended], ids[~mended] = np.concatenate(merged), guessed
+        return ids, count
 
 
 def read_definition(path: str) -> str:
@@ -323,11 +341,10 @@ def encode_words(documents: DataFrame, tokenizer: str) -> DataFrame:
     are put in composed form (NFC) and lower case, and white space only divides words.  A null, empty
     or blank text has no tokens.  Added tokens of the definition are recognised in texts; none is
     put before or behind them."""
-    shared = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    encoder = WordEncoder(read_definition(tokenizer))  # each task gets a copy of its own
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        for batch in (part for whole in batches for part in slices(whole, 1)):
+        for batch in (part for whole in batches for part in slices(whole, 1, TEXT_BYTES)):
             tokens = encoder([t or "" for t in batch.column(1).to_pylist()])
             borders = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(
@@ -338,20 +355,29 @@ def encode_words(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode_words(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """The tokens of each row as text: ``doc_id``, ``tokens`` and ``decoded``, the tokens as the
-    definition writes them, joined by one space.  Without tokens the text is empty."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    """The tokens of each row as text: ``doc_id``, ``tokens``, ``decoded``, the tokens as the definition
+    writes them, joined by one space, and ``packed``, the tokens as little-endian unsigned 32-bit
+    integers, as files of training tokens hold them.  Without tokens both are empty."""
+    given = json.loads(read_definition(tokenizer))
+    ids = given["model"]["vocab"] | {t["content"]: t["id"] for t in given["added_tokens"]}
+    pieces = Pieces({number: token.encode() + b" " for token, number in ids.items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = json.loads(shared.value)
-        ids = given["model"]["vocab"] | {t["content"]: t["id"] for t in given["added_tokens"]}
-        pieces = Pieces({number: token.encode() + b" " for token, number in ids.items()})
         for batch in (part for whole in batches for part in _token_slices(whole)):
             joined = pieces.join(batch.column(1)).to_pylist()
-            yield pa.record_batch([*batch.columns, pa.array([text[:-1].decode() for text in joined], pa.string())],
-                                  ["doc_id", "tokens", "decoded"])
+            yield pa.record_batch([*batch.columns, pa.array([text[:-1].decode() for text in joined], pa.string()),
+                                   _packed(batch.column(1))], ["doc_id", "tokens", "decoded", "packed"])
+
+    return encoded.select("doc_id", "tokens").mapInArrow(
+        decode, "doc_id long, tokens array<int>, decoded string, packed binary")
+
 
-    return encoded.select("doc_id", "tokens").mapInArrow(decode, "doc_id long, tokens array<int>, decoded string")
+def _packed(ids: pa.ListArray) -> pa.Array:
+    """The bytes of each list of ids, cut from those of the whole column."""
+    values = pc.fill_null(ids.flatten(), 0).to_numpy().astype("<u4")
+    borders = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [
+        None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
 
 
 def _token_slices(batch: pa.RecordBatch, rows: int = 128) -> Iterator[pa.RecordBatch]:

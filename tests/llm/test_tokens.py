@@ -2,13 +2,16 @@
 
 import hashlib
 import os
+import pickle
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from rillet.llm import jobs, token_alignment, word_bpe
@@ -41,6 +44,7 @@ def test_word_tokens_are_those_of_the_library(spark, documents, texts):
             want = plain.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
             assert row["tokens"] == want
             assert row["decoded"] == plain.decode(want, skip_special_tokens=False)
+            assert row["packed"] == struct.pack(f"<{len(want)}I", *want)
     assert word_bpe.encode_words(documents.limit(0), path).count() == 0
 
 
@@ -56,6 +60,22 @@ def test_guessed_words_are_merged_where_a_border_falls():
         begin += n
 
 
+def test_tasks_get_a_small_encoder():
+    encoder = word_bpe.WordEncoder(word_bpe.read_definition(default_vocabulary(jobs.WORD_TOKENIZER)))
+    sent = cloudpickle.dumps(encoder)
+    tracemalloc.start()
+    copy = pickle.loads(sent)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 3 * len(sent) < 24e6
+    assert [t.tolist() for t in copy(["Some words, ᲊ"])] == [t.tolist() for t in encoder(["Some words, ᲊ"])]
+
+
+def test_word_tokens_pass_two_python_steps(spark, data_root):
+    plan = jobs.word_tokens_job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("MapInArrow"), plan.count("EvalPython")) == (2, 0)
+
+
 def test_digests_of_word_tokens(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plain = Tokenizer.from_file(default_vocabulary(jobs.WORD_TOKENIZER))
