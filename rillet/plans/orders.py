@@ -85,7 +85,7 @@ def feeds(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # Feed A with amount above 2, plus feed B with amount below 2, over two views.
-STREAM_SQL_UNION = "SELECT * FROM {a} WHERE amount > 2 UNION ALL SELECT * FROM {b} WHERE amount < 2"
+STREAM_SQL_UNION = "SELECT * FROM A WHERE amount > 2 UNION ALL SELECT * FROM B WHERE amount < 2"
 
 STREAM_SQL_UNION_SQL = """
 SELECT user_id, product, amount FROM order_events WHERE feed = 'A' AND amount > 2
@@ -99,11 +99,12 @@ def stream_sql_union_job(spark: SparkSession, base_dir: str, work_dir: str | Non
     result is appended to a sink as it arrives."""
     work = work_dir or scratch_path(spark, "stream_sql_union")
     a, b = feeds(stream_table(spark, base_dir, "order_events"))
-    # Names of this run, so that no view of the session is replaced.
+    # Names of this run, so that no view of the session is replaced; the statement knows them as A and B.
     views = {feed: f"feed_{feed}_{uuid.uuid4().hex}" for feed in ("a", "b")}
     a.createTempView(views["a"])
     b.createTempView(views["b"])
-    return land(spark.sql(STREAM_SQL_UNION.format(**views)), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
+    named = "WITH A AS (TABLE {a}), B AS (TABLE {b}) ".format(**views)
+    return land(spark.sql(named + STREAM_SQL_UNION), f"{work}/out", f"{work}/checkpoint", trigger=trigger)
 
 
 STREAM_TABLE_UNION_SQL = """
