@@ -206,11 +206,25 @@ def tumbling_word_count_job(spark: SparkSession, base_dir: str, work_dir: str |
 def sliding_word_count(lines: DataFrame, time: str = "ts", size: str = "5 seconds",
                        slide: str = "1 second", text: str = "line") -> DataFrame:
     """Case-sensitive white-space words per sliding window; each line lies in size/slide
-    windows."""
-    words = explode_whitespace_tokens(lines.select(time, text), text, keep=[time])
-    return (words.groupBy(F.window(time, size, slide).alias("w"), "word")
-            .agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    windows.
+
+    Windows are counted in blocks: a block is a stretch of time, and a word has one row with a count for
+    each window that starts in it.  A line's windows start in at most two blocks, so a word is
+    shuffled at most twice, not once for every window."""
+    length, step = (pd.Timedelta(t) // pd.Timedelta(1, "us") for t in (size, slide))
+    windows = -(-length // step)
+    block = windows * step
+    words = explode_whitespace_tokens(lines.select(F.unix_micros(time).alias("at"), text), text, keep=["at"])
+    since = F.pmod("at", F.lit(block))
+    blocks = F.when(since < length - step, F.array(since, since + block)).otherwise(F.array(since))
+    counts = (words.select("at", "word", F.explode(blocks).alias("since"))
+              .groupBy((F.col("at") - F.col("since")).alias("block"), "word")
+              .agg(*[F.count_if((F.col("since") >= k * step) & (F.col("since") < k * step + length)).alias(f"count_{k}")
+                     for k in range(windows)]))
+    found = F.array(*[F.struct((F.col("block") + k * step).alias("start"), F.col(f"count_{k}").alias("count"))
+                      for k in range(windows)])
+    return (counts.select("word", F.inline(F.filter(found, lambda w: w["count"] > 0)))
+            .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + length).alias("window_end"),
                     "word", "count"))
 
 

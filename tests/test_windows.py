@@ -1,7 +1,10 @@
 """Windowed aggregates, folds, event time and arrival time on small rows with known answers."""
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators.iterate import bulk_iterate
@@ -51,6 +54,39 @@ def test_word_counts_per_window(spark):
     assert len(empties) == 5 and all(r["count"] == 1 for r in empties)
 
 
+@pytest.mark.parametrize("size, slide", [(5, 1), (5, 2), (2, 2), (1, 3)])
+def test_sliding_word_counts_by_brute_force(spark, size, slide):
+    draw = random.Random(size * slide)
+    lines = [(" ".join(draw.choices(["a", "A", "b,", ""], k=4)) + "x", at(draw.randrange(-20_000, 20_000, 250) / 1000)) for _ in range(60)]
+    lines += [("before 1970", dt.datetime(1969, 12, 31, 23, 59, 58, 500_000)), ("no time", None), (None, at(1))]
+    want = Counter()
+    for line, time in lines:
+        if line and time:
+            last = int((time - dt.datetime(1970, 1, 1)).total_seconds() // slide) * slide
+            for start in range(last, last - size - slide, -slide):
+                begin = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)
+                if begin <= time < begin + dt.timedelta(seconds=size):
+                    want.update((begin, begin + dt.timedelta(seconds=size), word) for word in line.split(" "))
+    df = spark.createDataFrame(lines, "line string, ts timestamp")
+    got = sliding_word_count(df, size=f"{size} seconds", slide=f"{slide} seconds").collect()
+    assert sorted(map(tuple, got)) == sorted((*key, n) for key, n in want.items())
+
+
+def test_sliding_word_counts_shuffle_a_word_twice_at_most(spark, tmp_path):
+    spark.createDataFrame([(f"word{k}", at(k)) for k in range(200)], "line string, ts timestamp").write.parquet(f"{tmp_path}/lines")
+    counted = sliding_word_count(spark.read.parquet(f"{tmp_path}/lines"))
+    counted.collect()
+    todo, written = [counted._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+        todo += [getattr(node, inner)()] if inner else [node.children().apply(k) for k in range(node.children().size())]
+    assert len(written) == 1 and 200 <= written[0] <= 400
+
+
 def test_word_totals_sql_text(spark):
     spark.createDataFrame([("hello", 1), ("hello", 1), ("ciao", 1)], "word string, frequency long") \
         .createOrReplaceTempView("fixture_words")
