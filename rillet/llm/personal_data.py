@@ -6,8 +6,8 @@ or phone number or an IP address, and boosted trees judge these by their format
 that pass the calibrated score and overlap, the best are kept.  The
 trees learn from the texts themselves: what the strict rules find are known numbers, other proposals
 are not, and the trees never see a plus sign, so they recognise phone numbers written the same way
-without one.  Everything is a column expression, the trained trees too: Spark runs no Python code on
-the rows.
+without one.  Everything done to texts is a column expression, the trained trees too: Spark runs no
+Python code on the rows.  The trees are fitted on the driver, to counts of equal formats.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Strict patterns.  They match what the plain forms match and read each text once: possessive
@@ -39,6 +38,8 @@ CONTEXT = r"(?i)\b(?:tel|phone|call|fax|mobile|cell|sms|whatsapp|contact)\b"
 #: Spans added in one step of a scan: steps keep the work on a text with very many matches linear.
 STEP = 256
 TREES, DEPTH, PRECISION = 8, 3, 0.99
+#: Thresholds tried for a feature, and the weight of all trees but the first.
+MOST_CUTS, RATE = 31, 0.1
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -245,36 +246,77 @@ def train_number_judge(documents: DataFrame, most_rows: int = 20_000) -> NumberJ
     span, lies = F.col("each.span"), F.col("each.lies")
     # A known number without its first groups may be one too, such as a phone number without its country code.
     doubtful = lies["cut"] | (_certain(span) & ~lies["taken"])
-    known = spans.where(lies["number"] | ~doubtful).select(
-        span.alias("span"), lies["number"].cast("double").alias("label"), (F.pmod(F.xxhash64(span), F.lit(4)) == 0).alias("aside"),
-        *(c.alias(n) for n, c in _features(span).items())).persist()
-    try:
-        seen = {(r["aside"], r["label"]) for r in known.select("aside", "label").distinct().collect()}
-        if len(seen) < 4:
-            return None
-        table = VectorAssembler(inputCols=list(_features(F.col("span"))), outputCol="features").transform(known)
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False).fit(
-            table.where("not aside").select("features", "label").coalesce(8))
-        judge = NumberJudge([_tree(t._java_obj.rootNode(), w) for t, w in zip(model.trees, model.treeWeights)], 0.0)
-        scores = (known.where("aside").groupBy(F.round(judge.score(F.col("span")), 2).alias("score"))
-                  .agg(F.count("label").alias("n"), F.sum("label").alias("right")).collect())
-    finally:
-        known.unpersist()
-    n = right = 0
+    names = list(_features(span))
+    # Formats are a few small numbers, so there are far fewer of them than proposals.
+    formats = (spans.where(lies["number"] | ~doubtful).select(
+        (F.pmod(F.xxhash64(span), F.lit(4)) == 0).cast("double").alias("aside"), lies["number"].cast("double").alias("label"),
+        *(c.alias(n) for n, c in _features(span).items()))
+        .groupBy("aside", "label", *names).agg(F.count("*").cast("double").alias("n")).toArrow())
+    table = np.column_stack([c.to_numpy() for c in formats.columns])
+    table = table[np.lexsort(table.T)]  # the same trees in every run
+    aside, label, rows, count = table[:, 0] == 1, table[:, 1], table[:, 2:-1], table[:, -1]
+    if len(np.unique(table[:, :2], axis=0)) < 4:
+        return None
+    trees = fit_trees(rows[~aside], label[~aside], count[~aside])
+    score = np.round(sum(_values(tree, rows[aside]) for tree in trees), 2)
     least = None
-    for row in sorted(scores, key=lambda r: -r["score"]):
-        n, right = n + row["n"], right + row["right"]
-        if right >= PRECISION * n:
-            least = row["score"] - 0.005
-    return None if least is None else judge._replace(least=least)
-
-
-def _tree(node, weight: float):
-    """A trained tree of Spark's as nested tuples."""
-    if node.subtreeDepth() == 0:
-        return float(node.prediction() * weight)
-    split = node.split()
-    return split.featureIndex(), split.threshold(), _tree(node.leftChild(), weight), _tree(node.rightChild(), weight)
+    for value in np.unique(score)[::-1]:
+        passed = score >= value
+        if count[aside][passed] @ label[aside][passed] >= PRECISION * count[aside][passed].sum():
+            least = float(value) - 0.005
+    return None if least is None else NumberJudge(trees, least)
+
+
+def fit_trees(rows: np.ndarray, label: np.ndarray, count: np.ndarray) -> list:
+    """Gradient-boosted trees for log loss, as in ``NumberJudge``.  Each row of features stands for
+    ``count`` equal ones with this ``label`` (0 or 1)."""
+    cuts = [_cuts(column, count) for column in rows.T]
+    bins = [np.searchsorted(c, column) for c, column in zip(cuts, rows.T)]
+    truth, score, trees = 2 * label - 1, np.zeros(len(rows)), []
+
+    def grow(here: np.ndarray, target: np.ndarray, weight: float, depth: int):
+        n, total = count[here].sum(), count[here] @ target[here]
+        most, best = 1e-9 * n, None
+        for k, c in enumerate(cuts if depth else []):
+            low, low_total = (np.cumsum(np.bincount(bins[k][here], w[here], len(c) + 1))[:-1] for w in (count, count * target))
+            gain = np.where((low > 0) & (low < n), low_total ** 2 / np.maximum(low, 1)
+                            + (total - low_total) ** 2 / np.maximum(n - low, 1) - total ** 2 / n, 0)
+            if len(c) and gain.max() > most * (1 + 1e-9):
+                most, best = gain.max(), (k, int(gain.argmax()))
+        if best is None:
+            return float(total / n * weight)
+        k, cut = best
+        low = bins[k][here] <= cut
+        return k, float(cuts[k][cut]), grow(here[low], target, weight, depth - 1), grow(here[~low], target, weight, depth - 1)
+
+    for turn in range(TREES):
+        target = 4 * truth / (1 + np.exp(2 * truth * score)) if turn else truth
+        trees.append(grow(np.arange(len(rows)), target, RATE if turn else 1.0, DEPTH))
+        score = score + _values(trees[-1], rows)
+    return trees
+
+
+def _cuts(column: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Thresholds between the values of a feature: all, or those that part the rows most evenly."""
+    values, place = np.unique(column, return_inverse=True)
+    between = (values[1:] + values[:-1]) / 2
+    if len(between) <= MOST_CUTS:
+        return between
+    below = np.cumsum(np.bincount(place, count))
+    share, chosen = below[-1] / (MOST_CUTS + 1), []
+    for k, cut in enumerate(between):
+        target = share * (len(chosen) + 1)
+        if abs(below[k] - target) < abs(below[k + 1] - target):
+            chosen.append(cut)
+    return np.array(chosen)
+
+
+def _values(tree, rows: np.ndarray) -> np.ndarray:
+    """What a tree gives for each row."""
+    if isinstance(tree, float):
+        return np.full(len(rows), tree)
+    feature, threshold, low, high = tree
+    return np.where(rows[:, feature] <= threshold, _values(low, rows), _values(high, rows))
 
 
 def _base(text: Column) -> Column:

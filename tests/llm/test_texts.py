@@ -5,17 +5,20 @@ All names, numbers and addresses in them are made up."""
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark import cloudpickle
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rillet.llm import byte_bpe, jobs, wordcodes
 from rillet.llm.decontaminate import find_leaks
 from rillet.llm.jaccard_join import jaccard_components
 from rillet.llm.language_id import predict_language, train_language_model
-from rillet.llm.personal_data import find_personal_data, redact, train_number_judge
+from rillet.llm.personal_data import _values, find_personal_data, fit_trees, redact, train_number_judge
 from rillet.llm.quality import keep_good, score_quality, train_quality_model
 from rillet.llm.substring_dedup import remove_repeated_passages
 
@@ -166,7 +169,11 @@ def test_numbers_beyond_the_strict_rules_must_pass_the_judge(spark):
     rows = [(k, f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} or order {digits(4)}.{digits(6)}") for k in range(400)]
     rows.append((400, f"call +1 (826) 555-4081 10.20.30.40, order {digits(4)}.{digits(6)} 12"))
     table = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.sparkContext.setJobGroup("judge", "training")
     judge = train_number_judge(table)
+    spark.sparkContext.setJobGroup("after", "")
+    # Each job leaves buffers on the driver, so training must not take one for each level of each tree.
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("judge")) <= 8
     text = rows[-1][1]
     spans = lambda judge: {text[s["start"]:s["end"]] for s in find_personal_data(table.where("doc_id = 400"), judge).first()["spans"]}
     assert "+1 (826) 555-4081" in spans(judge)
@@ -174,6 +181,20 @@ def test_numbers_beyond_the_strict_rules_must_pass_the_judge(spark):
     assert "+1 (826) 555-4081" not in spans(judge._replace(least=float("inf")))
 
 
+def test_trees_from_counts_are_those_that_spark_fits_to_all_rows(spark):
+    draw = np.random.default_rng(3)
+    rows = np.column_stack([draw.integers(0, n, 500) for n in (2, 7, 20, 90)]).astype(float)
+    label = ((rows[:, 1] * rows[:, 2] + draw.integers(0, 30, 500) > 50) ^ (rows[:, 3] > 70)).astype(float)
+    count = draw.integers(1, 5, 500)
+    table = spark.createDataFrame([(r, v) for r, v, n in zip(rows.tolist(), label.tolist(), count) for _ in range(n)],
+                                  "row array<double>, label double").select(array_to_vector("row").alias("features"), "label")
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(table.coalesce(1))
+    mine = sum(_values(tree, rows) for tree in fit_trees(rows, label, count.astype(float)))
+    theirs = model.transform(table.distinct()).select("features", "probability").collect()
+    chance = {tuple(r["features"]): r["probability"][1] for r in theirs}
+    assert [chance[tuple(r)] for r in rows.tolist()] == pytest.approx((1 / (1 + np.exp(-2 * mine))).tolist(), abs=1e-9)
+
+
 def test_overlapping_spans_are_hidden_as_one(spark):
     # A made-up phone number that holds four groups like an IP address.
     table = spark.createDataFrame([("at +33 1.23.45.67.89, a@b.c",)], "text string")
