Editor sessions: shuffle the edits once before sessions are numbered

Symptom: editor_sessions wrote and read 594 MB of shuffle data for 0.06 GB of edits.
Evidence: The edits were scanned and de-duplicated twice, and each copy was shuffled again by user and hour: the join that numbers sessions drops null users on one side only, so Spark could not share the work.
Fix: Edits are shuffled by user and hour first, where copies of an edit meet as well, and edits without a user or time are set aside before the join, so both sides read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 518 s, shuffle 6.06 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 419 -> 755 MB; at 6 GB of input CPU 2519 -> 2126 s, shuffle 37.30 -> 19.65 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.33 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 688 MB; with hot keys, at 1 GB of input CPU 565 -> 547 s, shuffle 5.68 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 386 -> 755 MB.

@@ -59,7 +59,7 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def bucketed_sessions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str],
-                      gap: int, bucket_size: int | None, session: str = "session_id") -> DataFrame:
+                      gap: int, bucket_size: int | str | None, session: str = "session_id") -> DataFrame:
     """Number the sessions of each key: rows ordered by ``time`` start a new session where the
     time since the previous row exceeds ``gap`` (rows exactly ``gap`` apart share one).
 
@@ -68,10 +68,13 @@ def bucketed_sessions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: S
     ``n(b)`` local sessions and ``c(b)`` = 1 for a joined first session, bucket b's sessions are
     numbered from ``sum(n(b') for b' < b) - sum(c(b'') for b'' <= b)``.  This holds for any
     buckets that cut each key's time-ordered rows into consecutive runs, so with
-    ``bucket_size=None`` range buckets are used instead of time buckets.
+    ``bucket_size=None`` range buckets are used instead of time buckets.  A column name in its place
+    takes the buckets from that column; rows already partitioned by keys and bucket are not shuffled again.
     """
     if bucket_size is None:
         rows = range_buckets(df, keys, [time, *tiebreak])
+    elif isinstance(bucket_size, str):
+        rows = df.withColumn("_bucket", F.col(bucket_size))
     else:
         rows = df.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_size)))
     order = [F.col(time), *_cols(tiebreak)]

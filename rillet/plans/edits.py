@@ -418,10 +418,20 @@ FROM s GROUP BY "user", session
 def editor_sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """How editors work: their edits cut into sessions wherever more than the gap lies between two, with
     the span, edits, pages and net bytes of each.  Sessions are numbered in time buckets, so a bot that never
-    pauses is still worked on by many tasks."""
+    pauses is still worked on by many tasks.
+
+    Edits are shuffled once, by user and hour.  Copies of an edit meet there too, and both the numbering inside
+    an hour and the summary of hours start from that same shuffle.  Edits without a user or a time belong to no
+    session; a user's are reported together."""
     minute = 60_000_000
-    d = distinct_edits(edits, ["user", "ts", "channel", "title", "byte_diff"]).withColumn("at", epoch_micros("ts"))
-    numbered = bucketed_sessions(d, ["user"], "at", ["edit_id"], gap_minutes * minute, 60 * minute, "session")
+    hour = F.floor(epoch_micros("ts") / F.lit(60 * minute))
+    by_hour = edits.withColumn("hour", hour).repartition("user", "hour")
+    d = distinct_edits(by_hour, ["user", "hour", "ts", "channel", "title", "byte_diff"]).withColumn("at", epoch_micros("ts"))
+    # Numbering joins on user and hour.  With nulls taken out first, both sides of that join read the same rows,
+    # and Spark shuffles them only once.
+    known = F.col("user").isNotNull() & F.col("ts").isNotNull()
+    numbered = bucketed_sessions(d.where(known), ["user"], "at", ["edit_id"], gap_minutes * minute, "hour", "session")
+    numbered = numbered.unionByName(d.where(~known).withColumn("session", F.lit(None).cast("bigint")))
     return numbered.groupBy("user", "session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("edits"),
         F.count_distinct(F.struct("channel", "title")).alias("pages"),

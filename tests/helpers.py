@@ -26,3 +26,16 @@ def _key(row):
 
 def as_multiset(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
+
+
+def shuffled_rows(df):
+    """Rows written by each shuffle of a query that has run; a shuffle that is read twice counts once."""
+    todo, written = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+        todo += [getattr(node, inner)()] if inner else [node.children().apply(k) for k in range(node.children().size())]
+    return written
