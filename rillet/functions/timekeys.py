Sliding word counts: count words after the shuffle, in order of time

Symptom: sliding_word_count spilled 813 MB to disk over 3.3 million lines (0.3 GB), with 4.8 GB of memory for 6 tasks.
Evidence: All of it came from the count before the shuffle. Few words repeat within a window, so each task held nearly all of its words, with five counters each and most of them twice.
Fix: Words are shuffled once, by word and stretch of time, then counted by second and walked in order, so that a window is written at its first second that has the word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 665 s, shuffle 1.94 -> 0.81 GB, spill 0.99 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 33 -> 47 s, peak JVM execution memory of a task 906 -> 1141 MB; at 6 GB of input CPU 3210 -> 2824 s, shuffle 11.11 -> 4.83 GB, spill 9.18 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 81 -> 38 s, peak JVM execution memory of a task 2147 -> 906 MB; with hot keys, at 1 GB of input CPU 586 -> 621 s, shuffle 1.94 -> 0.81 GB, spill 0.99 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 27 -> 39 s, peak JVM execution memory of a task 906 -> 1141 MB.

@@ -18,6 +18,13 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.unix_micros(col_of(ts))
 
 
+def tick_number(ts: Column | str, micros: int) -> Column:
+    """Number of the tick of ``micros`` microseconds that holds a ``timestamp``, counted from the epoch.
+    Whole ticks are divided, so no time near a border is rounded into the next tick."""
+    at = epoch_micros(ts)
+    return ((at - F.pmod(at, F.lit(micros))) / F.lit(micros)).cast("bigint")
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a ``timestamp``, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

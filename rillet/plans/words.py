@@ -2,11 +2,13 @@
 
 Counting is always ``explode`` of tokens followed by a grouped count, which Spark runs as a
 map-side partial count and a final count: a very common word costs one row per task in the
-shuffle, never one row per occurrence.
+shuffle, never one row per occurrence.  Only sliding windows count after the shuffle
+(``sliding_word_count`` says why).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import explode_whitespace_tokens, explode_words
+from rillet.functions.timekeys import tick_number
 from rillet.session import scratch_path
 from rillet.sources.files import text_scan, text_sink
 from rillet.sources.tables import read_table, stream_table
@@ -208,23 +211,33 @@ def sliding_word_count(lines: DataFrame, time: str = "ts", size: str = "5 second
     """Case-sensitive white-space words per sliding window; each line lies in size/slide
     windows.
 
-    Windows are counted in blocks: a block is a stretch of time, and a word has one row with a count for
-    each window that starts in it.  A line's windows start in at most two blocks, so a word is
-    shuffled at most twice, not once for every window."""
+    Words are shuffled as they are, since few repeat within one window, and counting them before would hold nearly
+    all of them in memory.  They meet by word and stretch of time, so a very common word is still spread
+    over many tasks.  There they are counted by tick, the longest time that divides size and slide, and walked
+    in order: each window is given out at its first tick that has the word, with the sum from there to its end."""
     length, step = (pd.Timedelta(t) // pd.Timedelta(1, "us") for t in (size, slide))
+    tick = math.gcd(length, step)
+    length, step = length // tick, step // tick
     windows = -(-length // step)
-    block = windows * step
-    words = explode_whitespace_tokens(lines.select(F.unix_micros(time).alias("at"), text), text, keep=["at"])
-    since = F.pmod("at", F.lit(block))
-    blocks = F.when(since < length - step, F.array(since, since + block)).otherwise(F.array(since))
-    counts = (words.select("at", "word", F.explode(blocks).alias("since"))
-              .groupBy((F.col("at") - F.col("since")).alias("block"), "word")
-              .agg(*[F.count_if((F.col("since") >= k * step) & (F.col("since") < k * step + length)).alias(f"count_{k}")
-                     for k in range(windows)]))
-    found = F.array(*[F.struct((F.col("block") + k * step).alias("start"), F.col(f"count_{k}").alias("count"))
-                      for k in range(windows)])
-    return (counts.select("word", F.inline(F.filter(found, lambda w: w["count"] > 0)))
-            .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + length).alias("window_end"),
+    stretch = 100 * windows * step
+    ticks = lines.select(tick_number(time, tick).alias("tick"), text)
+    # The last windows of a stretch reach into the next one, so its first ticks belong to both.
+    since = F.pmod("tick", F.lit(stretch))
+    places = F.when(since < length - step, F.array(since, since + stretch)).otherwise(F.array(since))
+    words = (explode_whitespace_tokens(ticks, text, keep=["tick"]).select("tick", "word", F.explode(places).alias("since"))
+             .select((F.col("tick") - F.col("since")).alias("stretch"), "word", "since"))
+    counts = words.repartition("stretch", "word").groupBy("stretch", "word", "since").agg(F.count(F.lit(1)).alias("count"))
+    walk = Window.partitionBy("stretch", "word").orderBy("since")
+    sums = F.array("count", *[F.sum("count").over(walk.rangeBetween(0, k)) for k in range(1, length)])
+    walked = counts.select("stretch", "word", "since", F.lag("since", 1, -1).over(walk).alias("before"), sums.alias("sums"))
+    last = F.col("since") - F.pmod("since", F.lit(step))
+    starts = [last - k * step for k in range(windows)]
+    found = F.array(*[F.struct(start.alias("start"), F.get("sums", start + length - 1 - F.col("since")).alias("count"))
+                      for start in starts])
+    first = F.filter(found, lambda w: (w["start"] > F.col("before")) & (w["start"] < stretch) & w["count"].isNotNull())
+    begin = (F.col("stretch") + F.col("start")) * tick
+    return (walked.select("stretch", "word", F.inline(first))
+            .select(F.timestamp_micros(begin).alias("window_start"), F.timestamp_micros(begin + length * tick).alias("window_end"),
                     "word", "count"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators.iterate import bulk_iterate
 from rillet.plans.words import WORD_TOTALS_SQL, sliding_word_count, tumbling_word_count
 from rillet.streaming.time import arrival_time, event_time_from_millis, window_fold, windowed_agg
+from tests.helpers import as_multiset
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -87,6 +88,21 @@ def test_sliding_word_counts_shuffle_a_word_twice_at_most(spark, tmp_path):
     assert len(written) == 1 and 200 <= written[0] <= 400
 
 
+def test_sliding_word_counts_over_long_times(spark):
+    draw = random.Random(7)
+    lines = [(" ".join(draw.choices("abcdefgh", k=2)), at(draw.randrange(0, 2_000_000) / 1000)) for _ in range(1500)]
+    lines += [("hot hot", at(700))] * 300 + [("late", dt.datetime(2300, 1, 1, 0, 0, second, 999_999)) for second in range(20)]
+    df = spark.createDataFrame(lines, "line string, ts timestamp")
+    want = df.select("ts", F.explode(F.split("line", " ")).alias("word")).groupBy(F.window("ts", "5 seconds", "1 second"), "word").count()
+    assert as_multiset(sliding_word_count(df).collect()) == as_multiset(want.select("window.start", "window.end", "word", "count").collect())
+
+
+def test_sliding_word_counts_hold_no_words_before_the_shuffle(spark):
+    df = spark.createDataFrame([("a b", at(0))], "line string, ts timestamp")
+    plan = sliding_word_count(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_word_totals_sql_text(spark):
     spark.createDataFrame([("hello", 1), ("hello", 1), ("ciao", 1)], "word string, frequency long") \
         .createOrReplaceTempView("fixture_words")
