Tumbling word counts: no second shuffle while there is one batch

Symptom: tumbling_word_count wrote and read 151 MB of shuffle data for 0.02 GB of lines.
Evidence: Its counts were shuffled twice: 73 MB to count the words of a micro-batch, and 78 MB to merge the batches, although a first run has only one. Each row also carried its window's end beside the start.
Fix: After a single batch the written counts are returned as they are, and the window's start alone is the key. Counts are kept in new folders, so a job resumed on an old work folder counts its lines anew instead of mixing two layouts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 342 -> 306 s, shuffle 1.75 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 1789 -> 1313 s, shuffle 7.74 -> 3.68 GB, spill 10.20 -> 6.73 GB, read 1.81 -> 1.77 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 1376 -> 1174 MB; with hot keys, at 1 GB of input CPU 355 -> 298 s, shuffle 1.75 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -195,14 +195,15 @@ def tumbling_word_count(lines: DataFrame, time: str = "ts", size: str = "5 secon
 def tumbling_word_count_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                             trigger: dict | None = None) -> DataFrame:
     """Streamed: every micro-batch adds its partial counts per (window, word), and the result
-    sums them, so every line counts however late it arrives."""
+    sums them, so every line counts however late it arrives.  A window's start stands for it, since its end
+    would only make every shuffled row longer."""
     work = work_dir or scratch_path(spark, "tumbling_word_count")
     words = explode_words(stream_table(spark, base_dir, "text_lines"), "line", keep=["ts"])
     run_partial_aggregate(
-        words, [F.window("ts", "5 seconds").alias("w"), "word"],
-        {"count": F.count(F.lit(1))}, f"{work}/partials", f"{work}/checkpoint", trigger)
-    done = finish_partial_aggregate(spark, f"{work}/partials", ["w", "word"], {"count": F.sum("count")})
-    return done.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        words, [F.window("ts", "5 seconds").getField("start").alias("window_start"), "word"],
+        {"count": F.count(F.lit(1))}, f"{work}/counts", f"{work}/counts_checkpoint", trigger)
+    done = finish_partial_aggregate(spark, f"{work}/counts", ["window_start", "word"], {"count": F.sum("count")}, additive=True)
+    return done.select("window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
                        "word", F.col("count").cast("bigint").alias("count"))
 
 

@@ -160,13 +160,17 @@ def run_partial_aggregate(stream: DataFrame, keys: Sequence[str | Column], parti
 
 def finish_partial_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
                              merge: Mapping[str, Column], schema=None,
-                             snapshot: str | None = None) -> DataFrame:
+                             snapshot: str | None = None, additive: bool = False) -> DataFrame:
     """Merge the partial rows of all batches: ``merge`` maps each output to an aggregate over the
     partial column of the same name (``F.sum('count')`` for counts and sums).
 
     With ``snapshot`` (written by ``compact_partial_aggregate``), only the batches after the
     snapshot are read besides it; the filter on the ``batch`` folder column prunes the older
-    folders, so the cost of a read stays bounded on a long-running stream."""
+    folders, so the cost of a read stays bounded on a long-running stream.
+
+    ``additive`` says that merging a group's only partial row gives that row, as it does for sums of counts.
+    After a single batch, such as a first run over a backlog, every group has one row, and the rows are
+    returned as they are, without a shuffle."""
     parts = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
     if snapshot is not None:
         snap = spark.read.parquet(snapshot)
@@ -174,6 +178,8 @@ def finish_partial_aggregate(spark: SparkSession, path: str, keys: Sequence[str]
         if through is not None:
             parts = parts.filter(F.col("batch") > F.lit(through)).drop("batch").unionByName(
                 snap.drop("through_batch"))
+    elif additive and last_batch(spark, path) <= 0:
+        return parts.select(*keys, *merge)
     parts = parts.drop("batch") if "batch" in parts.columns else parts
     return parts.groupBy(*keys).agg(*[m.alias(n) for n, m in merge.items()])
 

@@ -1,17 +1,18 @@
 """Streams equal their batch forms, restarts neither lose nor repeat rows, and late rows are
 dropped only once their window has closed."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from rillet.plans import orders
+from rillet.plans import orders, words
 from rillet.plans.elements import late_data
 from rillet.plans.estimates import counter_stream
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import (batch_folder_writer, read_batch_folders, run_idempotent,
                                      run_to_files)
-from tests.helpers import as_multiset
+from tests.helpers import as_multiset, shuffled_rows
 
 
 def fresh():
@@ -128,8 +129,6 @@ def test_bounded_redelivery_window(spark):
 
 
 def test_streamed_word_jobs_equal_batch_and_survive_restart(spark, data_root):
-    from rillet.plans import words
-
     base = f"{data_root}/odd"
     lines = read_table(spark, base, "text_lines")
     work = fresh()
@@ -142,6 +141,23 @@ def test_streamed_word_jobs_equal_batch_and_survive_restart(spark, data_root):
     assert as_multiset(tokens.collect()) == as_multiset(words.token_stream(lines).collect())
 
 
+def test_tumbling_word_counts_are_merged_only_after_a_second_batch(spark):
+    def at(second):
+        return dt.datetime(2026, 3, 2, 0, 0, second)
+
+    work = fresh()
+    schema = "line string, ts timestamp"
+    lines = [("Tea tea", at(1)), ("tea", at(6)), (None, at(1)), ("", at(2)), ("no time", None)]
+    spark.createDataFrame(lines, schema).write.parquet(f"{work}/text_lines.parquet")
+    first = words.tumbling_word_count_job(spark, work, work_dir=f"{work}/job")
+    assert sorted(map(tuple, first.collect())) == [(at(0), at(5), "tea", 2), (at(5), at(10), "tea", 1)]
+    assert shuffled_rows(first) == []
+    spark.createDataFrame([("late tea", at(4))], schema).write.mode("append").parquet(f"{work}/text_lines.parquet")
+    second = words.tumbling_word_count_job(spark, work, work_dir=f"{work}/job")
+    assert sorted(map(tuple, second.collect())) == [
+        (at(0), at(5), "late", 1), (at(0), at(5), "tea", 3), (at(5), at(10), "tea", 1)]
+
+
 def test_partial_aggregate_snapshot(spark):
     from rillet.streaming.runner import (compact_partial_aggregate, finish_partial_aggregate,
                                          run_partial_aggregate)
